@@ -13,6 +13,11 @@ def sf_dir(sf: str = "0.01") -> str:
     return os.path.join(data_root(), f"sf{sf}")
 
 
+def odd_dir() -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="mf-tests-")

@@ -2,7 +2,7 @@ import pytest
 
 from metricforge.operators import ecommerce as ec
 from metricforge.plans import ecommerce as jobs
-from tests.conftest import sf_dir
+from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -25,7 +25,7 @@ CASES = [
 @pytest.mark.parametrize("sf", ["0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, job, sql, ordered, sf):
-    d = sf_dir(sf) if sf != "odd" else sf_dir("0.01").replace("sf0.01", "odd")
+    d = odd_dir() if sf == "odd" else sf_dir(sf)
     assert_same(job(spark, d), d, sql, ordered)
 
 
