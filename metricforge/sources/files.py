@@ -92,3 +92,22 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files of table ``name`` at ``path`` (a file or a landing folder) as a stream.
+
+    New files are picked up in arrival order; ``max_files_per_trigger`` bounds how many files
+    one micro-batch takes, which keeps batches small when a backlog has built up. A file
+    source watches folders, so a single table file is read as its folder filtered to that
+    file's name.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(jvm_path):
+        reader = reader.option("pathGlobFilter", jvm_path.getName())
+        path = jvm_path.getParent().toString()
+    return reader.parquet(path)
