@@ -7,11 +7,16 @@ of them as a new snapshot instead.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from metricforge.config import new_output_dir
 from metricforge.operators import dimensions as dims
+from metricforge.operators import line_merge as merge
 from metricforge.operators import warehouse as wh
 from metricforge.sources.files import Tables
 
@@ -110,3 +115,61 @@ def receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return wh.receipt_audit(t.receipt_lines, t.stores, t.product_feed, t.customer_feed,
                             dims.scd2_product(t.product_feed))
+
+
+# One row per applied daily batch, appended after the batch's merge pass.
+APPLIED_SCHEMA = T.StructType([
+    T.StructField("batch_date", T.DateType()), T.StructField("inserted", T.LongType()),
+    T.StructField("updated", T.LongType()), T.StructField("applied_at", T.TimestampNTZType())])
+
+
+def merge_deliveries(spark: SparkSession, receipt_lines: DataFrame, workdir: str, days_per_pass: int = 1,
+                     max_passes: int | None = None) -> DataFrame:
+    """Apply the daily delivery batches of ``receipt_lines`` to the line table under ``workdir``.
+
+    Batches are the calendar dates of ``ingested_at``, applied in ascending order. After each
+    merge pass its dates are appended to the ``applied`` log, so a run that stops (or is
+    stopped after ``max_passes``) resumes at the next unapplied date; a pass re-run after a
+    failure changes nothing. ``days_per_pass`` lets a catch-up run merge several consecutive
+    pending days in one pass, with the same outcome as one day at a time.
+    """
+    base = workdir.rstrip("/")
+    target, log = f"{base}/lines", f"{base}/applied"
+    day = F.to_date("ingested_at")
+    pending = receipt_lines.select(day.alias("batch_date")).distinct()
+    if merge.exists(spark, log):
+        last = spark.read.schema(APPLIED_SCHEMA).parquet(log).agg(F.max("batch_date")).first()[0]
+        if last is not None:
+            pending = pending.filter(F.col("batch_date") > F.lit(last))
+    # At most one row per calendar day: a small, bounded list for the driver to step through.
+    dates = [r[0] for r in pending.orderBy("batch_date").collect()]
+    passes = 0
+    for i in range(0, len(dates), days_per_pass):
+        if max_passes is not None and passes >= max_passes:
+            break
+        chunk = dates[i:i + days_per_pass]
+        lo = dt.datetime.combine(chunk[0], dt.time())
+        hi = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time())
+        batch = receipt_lines.filter((F.col("ingested_at") >= F.lit(lo).cast("timestamp_ntz"))
+                                     & (F.col("ingested_at") < F.lit(hi).cast("timestamp_ntz")))
+        counts = merge.merge_batch(spark, batch, target)
+        entry = [(d, counts["inserted"], counts["updated"]) for d in chunk]
+        (spark.createDataFrame(entry, "batch_date date, inserted bigint, updated bigint")
+         .withColumn("applied_at", F.localtimestamp())
+         .coalesce(1).write.mode("append").parquet(log))
+        passes += 1
+    out = merge.read_target(spark, target)
+    if out is None:
+        out = spark.createDataFrame([], merge.TARGET_SCHEMA)
+    return out.select(*merge.LINE_COLS)
+
+
+def fact_sales_merge(spark: SparkSession, data_dir: str, workdir: str | None = None,
+                     days_per_pass: int = 366) -> DataFrame:
+    """The line-level sales table after merging every daily delivery batch of the folder.
+
+    A first run starts from an empty table and catches up ``days_per_pass`` days per pass;
+    pass the same ``workdir`` again to resume after new deliveries.
+    """
+    work = workdir or new_output_dir(spark, "fact-sales-merge")
+    return merge_deliveries(spark, Tables(spark, data_dir).receipt_lines, work, days_per_pass)
