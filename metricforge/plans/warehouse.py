@@ -8,6 +8,7 @@ of them as a new snapshot instead.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from metricforge.config import new_output_dir
 from metricforge.operators import dimensions as dims
 from metricforge.operators import line_merge as merge
 from metricforge.operators import warehouse as wh
+from metricforge.sources import catalog
 from metricforge.sources.files import Tables
 
 
@@ -173,3 +175,43 @@ def fact_sales_merge(spark: SparkSession, data_dir: str, workdir: str | None = N
     """
     work = workdir or new_output_dir(spark, "fact-sales-merge")
     return merge_deliveries(spark, Tables(spark, data_dir).receipt_lines, work, days_per_pass)
+
+
+def nightly_load(spark: SparkSession, data_dir: str, database: str | None = None,
+                 base_dir: str | None = None) -> DataFrame:
+    """The warehouse's nightly run; returns one row per written table with its row count.
+
+    Writes, as new versions of the tables of ``database`` (switched one at a time, each in a
+    single catalog step): the ODS images of the product and customer extracts and of the
+    receipt lines (latest delivery per line), the type-2 product and customer dimensions,
+    the store and date dimensions, the sales fact with surrogate keys, and the lines that
+    could not be priced with their reason. Dimensions are written first and the fact is
+    priced from the written copies, so every step reads stored data rather than recomputing
+    the history. The default database is named after the input folder.
+    """
+    db = database or "dw_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    catalog.ensure_database(spark, db)
+    t = Tables(spark, data_dir)
+    written: dict[str, DataFrame] = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        written[name] = catalog.replace_table(df, f"{db}.{name}", base_dir)
+        return written[name]
+
+    store("ods_product", dims.latest_per_key(t.product_feed))
+    store("ods_customer", dims.latest_per_key(t.customer_feed, "customer_id", dims.CUSTOMER_TRACKED))
+    lines = store("ods_receipt_line", wh.latest_deliveries(t.receipt_lines))
+    dim_product = store("dim_product", dims.scd2_product(t.product_feed))
+    dim_customer = store("dim_customer", dims.scd2_customer(t.customer_feed))
+    dim_store = store("dim_store", dims.dim_store(t.stores))
+    store("dim_date", dims.dim_date(lines))
+    priced = wh.priced_lines(lines, dim_store, dim_product, dim_customer)
+    store("fact_sales", wh.stored_fact(wh.fact_rows(priced)))
+    store("fact_sales_quarantine", wh.quarantined_lines(priced))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(f"{db}.{name}").alias("table_name"), "row_count")
+              for name, df in written.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from metricforge.operators import dimensions as dims
 from metricforge.operators import warehouse as wh
 from metricforge.plans import warehouse as jobs
+from metricforge.sources.files import Tables
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same
 
@@ -52,3 +53,20 @@ def test_one_current_version_per_key(spark):
     dim = jobs.scd2_product(spark, sf_dir("0.01"))
     per_key = dim.groupBy("product_id").agg(F.count_if("is_current").alias("n"))
     assert per_key.filter("n <> 1").count() == 0
+
+
+def test_nightly_load_writes_every_table_and_accounts_for_every_line(spark, scratch_dir):
+    d = sf_dir("0.001")
+    out = {r.table_name.split(".")[1]: r.row_count
+           for r in jobs.nightly_load(spark, d, database="dw_nightly_test", base_dir=scratch_dir).collect()}
+    assert set(out) == {"ods_product", "ods_customer", "ods_receipt_line", "dim_product", "dim_customer",
+                        "dim_store", "dim_date", "fact_sales", "fact_sales_quarantine"}
+    lines = Tables(spark, d).receipt_lines.select("line_id").distinct().count()
+    assert out["ods_receipt_line"] == lines
+    assert out["fact_sales"] + out["fact_sales_quarantine"] == lines
+    assert out["fact_sales"] == jobs.fact_sales(spark, d).count()
+    assert out["dim_store"] == Tables(spark, d).stores.count()
+    # a second run replaces the tables instead of adding to them
+    again = {r.table_name.split(".")[1]: r.row_count
+             for r in jobs.nightly_load(spark, d, database="dw_nightly_test", base_dir=scratch_dir).collect()}
+    assert again == out
