@@ -163,6 +163,28 @@ FROM (SELECT DISTINCT product_id FROM product_feed)
 """
 
 
+def upsert(target: DataFrame, source: DataFrame, keys: list[str], sk: str) -> DataFrame:
+    """Type-1 upsert of ``source`` into ``target``; returns the next snapshot.
+
+    ``source`` holds at most one row per business key. Matched rows take the source's values
+    and keep their surrogate key ``sk``; unmatched source rows are inserted with new keys
+    above the target's maximum; target rows absent from the source stay as they are. Two
+    joins on the business key and one small aggregate (the maximum key), so nothing passes
+    through one task.
+    """
+    cols = [c for c in target.columns if c != sk]
+    existing = target.select(sk, *[F.col(k).alias(f"_t_{k}") for k in keys])
+    on = [source[k].eqNullSafe(existing[f"_t_{k}"]) for k in keys]
+    matched = source.join(existing, on, "inner").select(sk, *cols)
+    new = source.join(existing, on, "left_anti").select(*cols)
+    incoming = source.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    untouched = target.join(incoming, [target[k].eqNullSafe(incoming[f"_s_{k}"]) for k in keys],
+                            "left_anti").select(sk, *cols)
+    max_sk = target.agg(F.max(sk)).first()[0] or 0
+    inserted = assign_keys(new, keys, sk, max_sk).select(sk, *cols)
+    return untouched.unionByName(matched).unionByName(inserted)
+
+
 def apply_scd2_batch(dim: DataFrame, batch: DataFrame, batch_date: dt.date, key: str, tracked: list[str],
                      sk: str, ts: str = "extracted_at") -> DataFrame:
     """Apply one staged batch to a type-2 dimension and return the next snapshot.

@@ -70,3 +70,24 @@ def test_nightly_load_writes_every_table_and_accounts_for_every_line(spark, scra
     again = {r.table_name.split(".")[1]: r.row_count
              for r in jobs.nightly_load(spark, d, database="dw_nightly_test", base_dir=scratch_dir).collect()}
     assert again == out
+
+
+def test_upsert_keeps_surrogate_keys_and_extends_the_key_space(spark):
+    target = spark.createDataFrame(
+        [(1, "SKU-A", "old", 10), (2, "SKU-B", "keep", 20), (5, None, "null key", 30)],
+        "sk bigint, product_id string, name string, price int")
+    source = spark.createDataFrame(
+        [("SKU-A", "new", 11), ("SKU-D", "fresh", 40), ("SKU-C", "fresh too", 50), (None, "null again", 31)],
+        "product_id string, name string, price int")
+    got = sorted(tuple(r) for r in dims.upsert(target, source, ["product_id"], "sk").collect())
+    # brute force: a dictionary keyed by product_id
+    rows = {r[1]: list(r) for r in target.collect()}
+    top = max(r[0] for r in rows.values())
+    for pid, name, price in sorted(source.collect(), key=lambda r: (r[0] is not None, r[0] or "")):
+        if pid in rows:
+            rows[pid][2:] = [name, price]
+    for pid, name, price in sorted((r for r in source.collect() if r[0] not in rows), key=lambda r: r[0]):
+        top += 1
+        rows[pid] = [top, pid, name, price]
+    assert got == sorted(tuple(v) for v in rows.values())
+    assert [r for r in got if r[1] == "SKU-C"][0][0] == 6
