@@ -157,14 +157,18 @@ FROM p
 Z_COLS = [f"z_{c}" for c in SPEND]
 
 
-def kmeans_segments(z: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, max_iter: int = 100) -> DataFrame:
+def kmeans_segments(z: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, max_iter: int = 100,
+                    rows_per_partition: int = 500_000) -> DataFrame:
     """k-means on the z-scores: the best of ``starts`` seeded fits by within-cluster cost.
 
     Clusters are renumbered by ascending mean ``z_revenue_12m`` of their members, and the
     centres reported are those member means.
     """
     vec = VectorAssembler(inputCols=Z_COLS, outputCol="features").transform(z).select("customer_id", *Z_COLS, "features")
-    vec = materialize(vec)
+    # Every iteration of every start is one pass over the points: size the partitions to the
+    # data so that a pass costs tasks in proportion to the rows, not to the shuffle setting.
+    parts = max(1, math.ceil(z.count() / rows_per_partition))
+    vec = materialize(vec.repartition(parts))
     best = None
     for i in range(starts):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features",
