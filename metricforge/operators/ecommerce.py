@@ -528,3 +528,54 @@ SELECT p.product_a, p.product_b, p.orders_together, sa.c AS orders_a, sb.c AS or
        CAST(p.orders_together AS DOUBLE) * n.n / (CAST(sa.c AS DOUBLE) * sb.c) AS lift
 FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b, n
 """
+
+
+# --------------------------------------------------------------------------- refunds
+
+REFUNDED = "REFUNDED"
+
+
+def refund_rate_monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Refunded against completed orders per month of order date, by count and by item value.
+
+    Statuses are matched exactly, like every shop report (``COMPLETED``, ``REFUNDED``). An order
+    is valued at its de-duplicated lines; an order without lines counts with value 0. Rates are
+    refunded / (completed + refunded), NULL when both are 0.
+    """
+    o = (orders.filter(F.col("status").isin(COMPLETED, REFUNDED))
+         .select("order_id", "status", month_start_ts("order_date").alias("month")))
+    valued = o.join(order_totals(items), "order_id", "left").withColumn(
+        "order_revenue", F.coalesce("order_revenue", F.lit(0).cast(REVENUE)))
+    is_ref = F.col("status") == F.lit(REFUNDED)
+    out = valued.groupBy("month").agg(
+        F.count_if(~is_ref).alias("completed_orders"), F.count_if(is_ref).alias("refunded_orders"),
+        F.sum(F.when(~is_ref, F.col("order_revenue")).otherwise(F.lit(0))).cast(REVENUE).alias("completed_value"),
+        F.sum(F.when(is_ref, F.col("order_revenue")).otherwise(F.lit(0))).cast(REVENUE).alias("refunded_value"))
+    orders_all = F.col("completed_orders") + F.col("refunded_orders")
+    value_all = F.col("completed_value") + F.col("refunded_value")
+    return (out.select("month", "completed_orders", "refunded_orders",
+                       F.when(orders_all > 0, F.col("refunded_orders") / orders_all).alias("refund_order_rate"),
+                       "completed_value", "refunded_value",
+                       F.when(value_all > 0, F.col("refunded_value").cast("double") / value_all.cast("double"))
+                       .alias("refund_value_rate"))
+            .orderBy("month"))
+
+
+REFUND_RATE_MONTHLY_SQL = """
+WITH o AS (SELECT order_id, status, CAST(date_trunc('month', order_date) AS TIMESTAMP) AS month
+           FROM shop_orders WHERE status IN ('COMPLETED', 'REFUNDED')),
+v AS (SELECT order_id, SUM(quantity * unit_price) AS value
+      FROM (SELECT DISTINCT order_id, product_id, quantity, unit_price FROM order_items) GROUP BY 1),
+m AS (SELECT o.month, COUNT(*) FILTER (WHERE o.status = 'COMPLETED') AS completed_orders,
+             COUNT(*) FILTER (WHERE o.status = 'REFUNDED') AS refunded_orders,
+             CAST(SUM(CASE WHEN o.status = 'COMPLETED' THEN COALESCE(v.value, 0) ELSE 0 END) AS DECIMAL(38,4)) AS completed_value,
+             CAST(SUM(CASE WHEN o.status = 'REFUNDED' THEN COALESCE(v.value, 0) ELSE 0 END) AS DECIMAL(38,4)) AS refunded_value
+      FROM o LEFT JOIN v ON v.order_id = o.order_id GROUP BY 1)
+SELECT month, completed_orders, refunded_orders,
+       CASE WHEN completed_orders + refunded_orders > 0
+            THEN refunded_orders / (completed_orders + refunded_orders) END AS refund_order_rate,
+       completed_value, refunded_value,
+       CASE WHEN completed_value + refunded_value > 0
+            THEN CAST(refunded_value AS DOUBLE) / CAST(completed_value + refunded_value AS DOUBLE) END AS refund_value_rate
+FROM m ORDER BY month
+"""

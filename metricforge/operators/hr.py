@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -319,3 +319,47 @@ def write_csv(df: DataFrame, path: str) -> None:
     (csv_ready(df).coalesce(1).write.mode("overwrite")
      .option("header", True).option("escape", '"').option("nullValue", "")
      .csv(path))
+
+
+# --------------------------------------------------------------------------- absence spells
+
+def absence_spells(employees: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Runs of consecutive recorded workdays with absence, one row per person and spell.
+
+    Spells, not hours, are what frequent short absences show up in (the Bradford factor is
+    spells squared times days). Attendance is first reduced to one row per person and day
+    (exact repeats dropped, hours of any other rows of the same day summed); a day is absent
+    when its absent hours are above zero. Consecutive means adjacent among the person's own
+    recorded days, so weekends and days off without a row do not break a spell. A spell is
+    the run between two present days, found as "gaps and islands": a day's position among all
+    the person's days minus its position among their absent days is constant within a run.
+
+    The windows are partitioned by employee, and one person has at most one row per calendar
+    day, so no window partition can grow beyond the calendar span, however skewed the data.
+    Department is the person's department as stored, NULL for people missing from employees.
+    """
+    days = (distinct_attendance(attendance).groupBy("employee_id", "work_date")
+            .agg(F.sum("hours_absent").alias("hours_absent")))
+    by_person = Window.partitionBy("employee_id").orderBy("work_date")
+    ranked = days.withColumn("_pos", F.row_number().over(by_person)).filter(F.col("hours_absent") > 0)
+    islands = ranked.withColumn("_run", F.col("_pos") - F.row_number().over(by_person))
+    spells = (islands.groupBy("employee_id", "_run")
+              .agg(F.min("work_date").alias("spell_start"), F.max("work_date").alias("spell_end"),
+                   F.count(F.lit(1)).alias("days"), F.sum("hours_absent").alias("hours_absent")))
+    dept = employees.select("employee_id", "department").dropDuplicates(["employee_id"])
+    return (spells.join(dept, "employee_id", "left")
+            .select("employee_id", "department", "spell_start", "spell_end", "days", "hours_absent"))
+
+
+ABSENCE_SPELLS_SQL = """
+WITH d AS (SELECT employee_id, work_date, SUM(hours_absent) AS h
+           FROM (SELECT DISTINCT * FROM attendance) GROUP BY 1, 2),
+p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id ORDER BY work_date) AS pos FROM d),
+a AS (SELECT *, pos - ROW_NUMBER() OVER (PARTITION BY employee_id ORDER BY work_date) AS run
+      FROM p WHERE h > 0),
+s AS (SELECT employee_id, run, MIN(work_date) AS spell_start, MAX(work_date) AS spell_end,
+             COUNT(*) AS days, CAST(SUM(h) AS DOUBLE) AS hours_absent FROM a GROUP BY 1, 2),
+e AS (SELECT DISTINCT employee_id, department FROM employees)
+SELECT s.employee_id, e.department, spell_start, spell_end, days, hours_absent
+FROM s LEFT JOIN e ON e.employee_id = s.employee_id
+"""

@@ -82,3 +82,8 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ec.basket_pairs(t.shop_orders, t.order_items)
+
+
+def refund_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ec.refund_rate_monthly(t.shop_orders, t.order_items)

@@ -80,3 +80,8 @@ def export_indicators(spark: SparkSession, data_dir: str, prefix: str | None = N
     for c in counts[1:]:
         out = out.unionByName(c)
     return out.select("file_name", "rows")
+
+
+def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return hr.absence_spells(t.employees, t.attendance)

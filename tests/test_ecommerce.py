@@ -19,6 +19,7 @@ CASES = [
     (jobs.category_revenue_rollup, ec.CATEGORY_REVENUE_ROLLUP_SQL, False),
     (jobs.top_products_per_category, ec.TOP_PRODUCTS_PER_CATEGORY_SQL, False),
     (jobs.basket_pairs, ec.BASKET_PAIRS_SQL, False),
+    (jobs.refund_rate_monthly, ec.REFUND_RATE_MONTHLY_SQL, True),
 ]
 
 

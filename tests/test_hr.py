@@ -18,6 +18,7 @@ CASES = [
     (jobs.personnel_cost_by_department, hr.PERSONNEL_COST_BY_DEPARTMENT_SQL, True),
     (jobs.training_coverage, hr.TRAINING_COVERAGE_SQL, True),
     (jobs.tenure_bands, hr.TENURE_BANDS_SQL, False),
+    (jobs.absence_spells, hr.ABSENCE_SPELLS_SQL, False),
 ]
 
 
@@ -69,3 +70,41 @@ def test_export_writes_three_files(spark, scratch_dir):
     assert len(first["month"]) == 7 and first["month"][4] == "-"
     again = {r["file_name"]: r["rows"] for r in jobs.export_indicators(spark, d, prefix).collect()}
     assert again == expected
+
+
+def test_absence_spells_against_brute_force(spark):
+    import datetime as dt
+    from pyspark.sql.types import StructType
+    from metricforge.sources.files import RAW_SCHEMAS
+
+    d0 = dt.date(2024, 1, 1)
+    # Made-up attendance: person 1 has a spell across a weekend gap in the rows, a repeated
+    # row, a day split over two rows, and a NULL-hours day, which counts as present.
+    rows = [
+        (1, d0, 8.0, 0.0, None), (1, d0 + dt.timedelta(1), 0.0, 8.0, "SICK"),
+        (1, d0 + dt.timedelta(1), 0.0, 8.0, "SICK"), (1, d0 + dt.timedelta(4), 4.0, 4.0, "PARTIAL"),
+        (1, d0 + dt.timedelta(5), 8.0, None, None), (1, d0 + dt.timedelta(6), 0.0, 3.0, "SICK"),
+        (1, d0 + dt.timedelta(6), 0.0, 5.0, "UNPAID"), (2, d0, 0.0, 8.0, "VACATION"),
+        (3, d0, 8.0, 0.0, None),
+    ]
+    att = spark.createDataFrame(rows, RAW_SCHEMAS["attendance"])
+    emp = spark.createDataFrame([(1, "A", "Ops", None, d0, None)], StructType(RAW_SCHEMAS["employees"].fields))
+    got = sorted(tuple(r) for r in hr.absence_spells(emp, att).collect())
+    # brute force: walk each person's distinct days in order
+    per_day = {}
+    for e, day, _, h, _ in set(rows):
+        per_day.setdefault(e, {}).setdefault(day, []).append(h)
+    expected = []
+    for e, days in per_day.items():
+        run = []
+        for day in sorted(days) + [None]:
+            hs = [h for h in days.get(day, []) if h is not None] if day else []
+            absent = day is not None and hs and sum(hs) > 0
+            if absent:
+                run.append((day, sum(hs)))
+            elif run:
+                expected.append((e, "Ops" if e == 1 else None, run[0][0], run[-1][0], len(run),
+                                 sum(h for _, h in run)))
+                run = []
+    assert got == sorted(expected)
+    assert (1, "Ops", d0 + dt.timedelta(1), d0 + dt.timedelta(4), 2, 12.0) in got
