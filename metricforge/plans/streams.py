@@ -65,9 +65,11 @@ def receipts_stream(spark: SparkSession, data_dir: str, workdir: str | None = No
                     view: str | None = None) -> DataFrame:
     """Daily lines and quantity per store from the ``receipt_lines`` stream."""
     checkpoint, ledger = _paths(spark, workdir, "receipts-stream")
-    stream = read_stream(spark, _source(data_dir, "receipt_lines", sources), "receipt_lines",
-                         max_files_per_trigger)
-    q = receipts.start(stream, ledger, checkpoint, max_delay, trigger)
+    path = _source(data_dir, "receipt_lines", sources)
+    # Two reads of the same files: one side of the self-join that finds superseded deliveries.
+    stream = read_stream(spark, path, "receipt_lines", max_files_per_trigger)
+    again = read_stream(spark, path, "receipt_lines", max_files_per_trigger)
+    q = receipts.start(stream, again, ledger, checkpoint, max_delay, trigger)
     _finish(spark, q, trigger, view, receipts.view_sql(ledger))
     return receipts.result(spark, ledger)
 

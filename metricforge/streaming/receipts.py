@@ -2,50 +2,38 @@
 
 A sale line may be delivered several times: re-sent unchanged, or corrected with another
 quantity. The report must count each ``line_id`` once, with the values of its latest
-delivery (greatest ``ingested_at``). Built-in streaming aggregations cannot take a value
-back out of a group once added, so this stream keeps one small state per ``line_id``
-(``applyInPandasWithState``, the line's current delivery) and emits *changes*: +1 line and
-+quantity for a new line, and for a later delivery also -1 line and -old quantity against
-the group it was counted in. Each micro-batch's changes are summed per store and sale date
-into the ledger; the report is the ledger summed per group.
-
-State stays bounded. Deliveries arrive at most ``max_delay`` after the sale, so the event-time
-watermark on ``sale_ts`` (newest sale seen minus ``max_delay``) only passes a line's sale time
-once no further delivery of it can come; the line's state then times out and is dropped,
-while its counted contribution stays in the ledger. Only about ``max_delay`` of lines is held
-at any time, spread over the shuffle partitions by ``line_id``.
+delivery (greatest ``ingested_at``). Built-in streaming aggregations cannot take a value back
+out of a group once added, so the stream emits *changes* instead, using only JVM operators:
+
+* every delivery adds itself: +1 line and +quantity to its (store, sale date);
+* every delivery that a later delivery of the same ``line_id`` supersedes takes itself back
+  out: -1 line and -quantity. "Has a later delivery" is a stream-stream left-semi self-join
+  on ``line_id`` with ``ingested_at`` strictly later, which emits each superseded delivery
+  exactly once, whenever its first successor arrives.
+
+For a line delivered as d1 < d2 < d3 the changes are +d1, +d2 -d1, +d3 -d2: only the latest
+remains, whatever micro-batches the deliveries fall into. Exact copies (equal ``line_id`` and
+``ingested_at``) are dropped first. Each micro-batch's changes are summed per store and sale
+date into the ledger; the report is the ledger summed per group.
+
+State stays bounded. All deliveries of a line arrive within ``max_delay`` of its sale, hence
+within ``max_delay`` of each other; that bound is the join's time condition, and with
+event-time watermarks on ``ingested_at`` it lets Spark drop join and de-duplication state
+older than about twice ``max_delay``. State is partitioned by ``line_id`` over the shuffle
+partitions; for very large state use the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from metricforge.streaming.ledger import Ledger, run
 
-QTY = T.DecimalType(18, 2)
 QTY_SUM = T.DecimalType(28, 2)
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("store_id", T.StringType()),
-    T.StructField("sale_date", T.DateType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("quantity", QTY),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("ingested_at", T.TimestampNTZType()),
-    T.StructField("store_id", T.StringType()),
-    T.StructField("sale_date", T.DateType()),
-    T.StructField("quantity", QTY),
-])
-
 LEDGER_SCHEMA = T.StructType([
     T.StructField("store_id", T.StringType()),
     T.StructField("sale_date", T.DateType()),
@@ -53,45 +41,36 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("quantity", QTY_SUM),
 ])
 
-_CHANGE_COLS = [f.name for f in CHANGE_SCHEMA.fields]
-
-
-def line_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the per-store daily counts caused by this micro-batch's deliveries of one line."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["ingested_at"].idxmax()]
-        if best is None or row["ingested_at"] > best["ingested_at"]:
-            best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not pd.Timestamp(best["ingested_at"]) > pd.Timestamp(old[0]):
-        return
-    changes = []
-    if old is not None:
-        changes.append((old[1], old[2], -1, -old[3]))
-    changes.append((best["store_id"], best["sale_date"], 1, best["quantity"]))
-    state.update((best["ingested_at"], best["store_id"], best["sale_date"], best["quantity"]))
-    sale_ms = pd.Timestamp(best["event_ts"]).value // 1_000_000
-    state.setTimeoutTimestamp(max(sale_ms, state.getCurrentWatermarkMs()))
-    yield pd.DataFrame(changes, columns=_CHANGE_COLS)
-
-
-def changes(receipt_lines: DataFrame, max_delay: str = "16 days") -> DataFrame:
-    """Stream of count changes per (store_id, sale_date), one or two rows per new delivery."""
-    # Watermarks need a zoned timestamp; the cast is monotonic, so lateness is measured the same.
-    lines = (receipt_lines.withColumn("event_ts", F.col("sale_ts").cast("timestamp"))
-             .withWatermark("event_ts", max_delay)
-             .select("line_id", "event_ts", "ingested_at", "store_id",
-                     F.to_date("sale_ts").alias("sale_date"), "quantity"))
-    return lines.groupBy("line_id").applyInPandasWithState(
-        line_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+def deliveries(receipt_lines: DataFrame, max_delay: str) -> DataFrame:
+    """Distinct deliveries with a zoned event time (watermarks need one; the cast keeps order)."""
+    return (receipt_lines.withColumn("event_ts", F.col("ingested_at").cast("timestamp"))
+            .withWatermark("event_ts", max_delay)
+            .dropDuplicatesWithinWatermark(["line_id", "ingested_at"])
+            .select("line_id", "event_ts", "store_id", F.to_date("sale_ts").alias("sale_date"),
+                    "quantity"))
+
+
+def changes(receipt_lines: DataFrame, again: DataFrame, max_delay: str = "16 days") -> DataFrame:
+    """Stream of count changes per (store_id, sale_date).
+
+    ``receipt_lines`` and ``again`` are two reads of the same stream: the second finds the
+    later deliveries that supersede rows of the first.
+    """
+    mine = deliveries(receipt_lines, max_delay).alias("d")
+    later = deliveries(again, max_delay).select(F.col("line_id").alias("l_line_id"),
+                                                F.col("event_ts").alias("l_event_ts"))
+    superseded = mine.join(
+        later,
+        (F.col("d.line_id") == F.col("l_line_id"))
+        & (F.col("l_event_ts") > F.col("d.event_ts"))
+        & (F.col("l_event_ts") <= F.col("d.event_ts") + F.expr(f"INTERVAL {max_delay}")),
+        "left_semi")
+    plus = mine.select("store_id", "sale_date", F.lit(1).cast("bigint").alias("lines"),
+                       F.col("quantity").cast(QTY_SUM).alias("quantity"))
+    minus = superseded.select("store_id", "sale_date", F.lit(-1).cast("bigint").alias("lines"),
+                              (-F.col("quantity")).cast(QTY_SUM).alias("quantity"))
+    return plus.unionByName(minus)
 
 
 def daily_partials(batch: DataFrame) -> DataFrame:
@@ -99,10 +78,10 @@ def daily_partials(batch: DataFrame) -> DataFrame:
             .agg(F.sum("lines").alias("lines"), F.sum("quantity").cast(QTY_SUM).alias("quantity")))
 
 
-def start(receipt_lines: DataFrame, ledger_path: str, checkpoint: str, max_delay: str = "16 days",
-          trigger: str | None = None) -> StreamingQuery:
-    return run(changes(receipt_lines, max_delay), Ledger(ledger_path, LEDGER_SCHEMA), daily_partials,
-               checkpoint, trigger)
+def start(receipt_lines: DataFrame, again: DataFrame, ledger_path: str, checkpoint: str,
+          max_delay: str = "16 days", trigger: str | None = None) -> StreamingQuery:
+    return run(changes(receipt_lines, again, max_delay), Ledger(ledger_path, LEDGER_SCHEMA),
+               daily_partials, checkpoint, trigger)
 
 
 def result(spark: SparkSession, ledger_path: str) -> DataFrame:
