@@ -426,16 +426,16 @@ def receipt_audit(receipt_lines: DataFrame, stores: DataFrame, product_feed: Dat
         F.count_if(F.col("_pf").isNotNull() & ~F.col("_has_version")).alias("no_product_version"),
         F.count_if(F.col("customer_id").isNotNull() & F.col("_cf").isNull()).alias("unknown_customer"),
         F.count_if(F.col("quantity") < 0).alias("negative_quantity"))
-    return _checks_as_rows(copies).unionByName(_checks_as_rows(corrected)).unionByName(_checks_as_rows(per_line))
+    return _audit_rows(copies).unionByName(_audit_rows(corrected)).unionByName(_audit_rows(per_line))
 
 
-def _checks_as_rows(totals: DataFrame) -> DataFrame:
+def _audit_rows(totals: DataFrame) -> DataFrame:
     """Turn a one-row frame of named counts into (check_name, violations) rows."""
     pairs = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in totals.columns)
     return totals.selectExpr(f"stack({len(totals.columns)}, {pairs}) AS (check_name, violations)")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL statements of the same results
 # DuckDB statements of the same results, used as independent checks. Margin percent is
 # computed there in integer cents so that its rounding is exact.
 
