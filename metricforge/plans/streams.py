@@ -37,24 +37,32 @@ def _finish(spark: SparkSession, query, trigger: str | None, view: str | None, v
 
 def revenue_stream(spark: SparkSession, data_dir: str, workdir: str | None = None,
                    sources: dict[str, str] | None = None, max_files_per_trigger: int | None = None,
-                   trigger: str | None = None, view: str | None = None) -> DataFrame:
-    """Monthly completed revenue from the ``shop_orders`` and ``order_items`` streams."""
+                   trigger: str | None = None, view: str | None = None,
+                   max_gap: str | None = None) -> DataFrame:
+    """Monthly completed revenue from the ``shop_orders`` and ``order_items`` streams.
+
+    ``max_gap`` bounds the join state by how far apart an order and its lines may arrive.
+    """
     checkpoint, ledger = _paths(spark, workdir, "revenue-stream")
     orders = read_stream(spark, _source(data_dir, "shop_orders", sources), "shop_orders", max_files_per_trigger)
     items = read_stream(spark, _source(data_dir, "order_items", sources), "order_items", max_files_per_trigger)
-    q = shop.start(orders, items, ledger, checkpoint, trigger)
+    q = shop.start(orders, items, ledger, checkpoint, trigger, max_gap)
     _finish(spark, q, trigger, view, shop.view_sql(ledger))
     return shop.result(spark, ledger)
 
 
 def absenteeism_stream(spark: SparkSession, data_dir: str, workdir: str | None = None,
                        sources: dict[str, str] | None = None, max_files_per_trigger: int | None = None,
-                       trigger: str | None = None, view: str | None = None) -> DataFrame:
-    """Monthly absenteeism per department from the ``attendance`` stream and the employee table."""
+                       trigger: str | None = None, view: str | None = None,
+                       max_lateness: str | None = None) -> DataFrame:
+    """Monthly absenteeism per department from the ``attendance`` stream and the employee table.
+
+    ``max_lateness`` bounds the de-duplication state by how late rows may arrive.
+    """
     checkpoint, ledger = _paths(spark, workdir, "absenteeism-stream")
     stream = read_stream(spark, _source(data_dir, "attendance", sources), "attendance", max_files_per_trigger)
     employees = read_table(spark, data_dir, "employees")
-    q = attendance.start(stream, employees, ledger, checkpoint, trigger)
+    q = attendance.start(stream, employees, ledger, checkpoint, trigger, max_lateness)
     _finish(spark, q, trigger, view, attendance.view_sql(ledger))
     return attendance.result(spark, ledger)
 

@@ -7,6 +7,7 @@ import os
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from metricforge.operators.ecommerce import MONTHLY_REVENUE_SQL
 from metricforge.plans import streams
@@ -27,7 +28,8 @@ def table(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def test_revenue_stream_survives_restart_with_either_side_first(spark, scratch_dir):
+@pytest.mark.parametrize("max_gap", [None, "1 hour"])
+def test_revenue_stream_survives_restart_with_either_side_first(spark, scratch_dir, max_gap):
     d = sf_dir("0.01")
     orders, items = table(d, "shop_orders"), table(d, "order_items")
     even_o = pc.equal(pc.bit_wise_and(orders["order_id"], 1), 0)
@@ -38,19 +40,22 @@ def test_revenue_stream_survives_restart_with_either_side_first(spark, scratch_d
     # first run: even orders but only odd lines, so most lines wait for their order
     land(lo, "o1", orders.filter(even_o))
     land(li, "i1", items.filter(pc.invert(even_i)))
-    streams.revenue_stream(spark, d, workdir=work, sources=sources, max_files_per_trigger=1)
+    streams.revenue_stream(spark, d, workdir=work, sources=sources, max_files_per_trigger=1,
+                           max_gap=max_gap)
     # second run resumes: the other halves plus a file repeating some lines already seen
     land(lo, "o2", orders.filter(pc.invert(even_o)))
     land(li, "i2", items.filter(even_i))
     land(li, "i3", items.slice(0, 500))
-    out = streams.revenue_stream(spark, d, workdir=work, sources=sources, max_files_per_trigger=1)
+    out = streams.revenue_stream(spark, d, workdir=work, sources=sources, max_files_per_trigger=1,
+                                 max_gap=max_gap)
     assert_same(out, d, MONTHLY_REVENUE_SQL)
     # a third run with nothing new changes nothing
-    again = streams.revenue_stream(spark, d, workdir=work, sources=sources)
+    again = streams.revenue_stream(spark, d, workdir=work, sources=sources, max_gap=max_gap)
     assert again.collect() == out.collect()
 
 
-def test_absenteeism_stream_drops_repeats_across_batches(spark, scratch_dir):
+@pytest.mark.parametrize("max_lateness", [None, "30 days"])
+def test_absenteeism_stream_drops_repeats_across_batches(spark, scratch_dir, max_lateness):
     d = sf_dir("0.01")
     att = table(d, "attendance")
     years = pc.year(att["work_date"])
@@ -58,10 +63,11 @@ def test_absenteeism_stream_drops_repeats_across_batches(spark, scratch_dir):
     work = os.path.join(scratch_dir, "work")
     sources = {"attendance": landing}
     land(landing, "a1", att.filter(pc.less_equal(years, 2023)))
-    streams.absenteeism_stream(spark, d, workdir=work, sources=sources)
+    streams.absenteeism_stream(spark, d, workdir=work, sources=sources, max_lateness=max_lateness)
     land(landing, "a2", att.filter(pc.greater(years, 2023)))
     land(landing, "a3", att.slice(0, 1000))
-    out = streams.absenteeism_stream(spark, d, workdir=work, sources=sources, max_files_per_trigger=1)
+    out = streams.absenteeism_stream(spark, d, workdir=work, sources=sources, max_files_per_trigger=1,
+                                     max_lateness=max_lateness)
     assert_same(out, d, ABSENTEEISM_STREAM_SQL)
 
 
