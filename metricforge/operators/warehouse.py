@@ -215,6 +215,37 @@ GROUP BY 1, 2, 3
 """
 
 
+def store_daily_revenue(facts: DataFrame) -> DataFrame:
+    """Net revenue, margin and line count per store and sale day, with month-to-date totals.
+
+    Lines are summed per store and day first (partial aggregation before the shuffle), so the
+    running-total window sorts one row per store and day: a store holding a large share of all
+    lines still adds at most 31 rows to each of its month partitions.
+    """
+    daily = (facts.groupBy("store_id", "sale_date")
+             .agg(F.sum("net_amount").cast(MONEY_SUM).alias("net_revenue"),
+                  F.sum("margin_amount").cast(MONEY_SUM).alias("margin_value"),
+                  F.count(F.lit(1)).alias("line_count")))
+    to_date = (Window.partitionBy("store_id", F.trunc("sale_date", "month")).orderBy("sale_date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = daily.select("store_id", "sale_date", "net_revenue", "margin_value", "line_count",
+                       F.sum("net_revenue").over(to_date).cast(MONEY_SUM).alias("month_to_date_net"))
+    return out.orderBy("store_id", "sale_date")
+
+
+STORE_DAILY_REVENUE_BODY = """
+, daily AS (
+  SELECT f.store_id, f.sale_date, CAST(SUM(f.net_amount) AS DECIMAL(28,2)) AS net_revenue,
+         CAST(SUM(f.margin_amount) AS DECIMAL(28,2)) AS margin_value, COUNT(*) AS line_count
+  FROM fact f GROUP BY 1, 2)
+SELECT d.store_id, d.sale_date, d.net_revenue, d.margin_value, d.line_count,
+       (SELECT CAST(SUM(e.net_revenue) AS DECIMAL(28,2)) FROM daily e
+         WHERE e.store_id = d.store_id AND date_trunc('month', e.sale_date) = date_trunc('month', d.sale_date)
+           AND e.sale_date <= d.sale_date) AS month_to_date_net
+FROM daily d ORDER BY 1, 2
+"""
+
+
 def look_back_start(as_of, months: int = 12) -> dt.date:
     return minus_months(as_date(as_of), months)
 
@@ -488,6 +519,7 @@ MARGIN_TREND_SQL = (WAREHOUSE_CTES + ", mix AS (" + CHANNEL_MIX_SQL_BODY + ")" +
 CATEGORY_BRAND_ROLLUP_SQL = WAREHOUSE_CTES + CATEGORY_BRAND_ROLLUP_BODY
 STORE_RANK_IN_REGION_SQL = WAREHOUSE_CTES + STORE_RANK_IN_REGION_BODY
 CUSTOMER_MARGIN_DECILES_SQL = WAREHOUSE_CTES + CUSTOMER_MARGIN_DECILES_BODY
+STORE_DAILY_REVENUE_SQL = WAREHOUSE_CTES + STORE_DAILY_REVENUE_BODY
 
 RECEIPT_AUDIT_SQL = """
 WITH dim_product AS (""" + SCD2_PRODUCT_SQL + """),

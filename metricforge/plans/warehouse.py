@@ -79,6 +79,10 @@ def margin_by_product_month_all_versions(spark: SparkSession, data_dir: str) ->
     return wh.margin_by_product_month(w.facts, w.dim_product, versions="all")
 
 
+def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.store_daily_revenue(build(spark, data_dir).facts)
+
+
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     w = build(spark, data_dir)
     return wh.channel_mix(w.facts, w.dim_store)

@@ -26,6 +26,7 @@ CASES = [
     (jobs.customer_margin_deciles, wh.CUSTOMER_MARGIN_DECILES_SQL, None, False),
     (jobs.returns_rate, wh.RETURNS_RATE_SQL, None, False),
     (jobs.receipt_audit, wh.RECEIPT_AUDIT_SQL, None, False),
+    (jobs.store_daily_revenue, wh.STORE_DAILY_REVENUE_SQL, None, True),
 ]
 
 
