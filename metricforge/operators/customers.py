@@ -157,12 +157,13 @@ FROM p
 Z_COLS = [f"z_{c}" for c in SPEND]
 
 
-def kmeans_segments(z: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, max_iter: int = 100,
+def kmeans_segments(z: DataFrame, k: int = 4, seed: int = 42, starts: int = 10, max_iter: int = 1000,
                     rows_per_partition: int = 500_000) -> DataFrame:
     """k-means on the z-scores: the best of ``starts`` seeded fits by within-cluster cost.
 
     Clusters are renumbered by ascending mean ``z_revenue_12m`` of their members, and the
-    centres reported are those member means.
+    centres reported are those member means. A fit that has not converged after ``max_iter``
+    passes is an error, since customers could then be nearer to another centre.
     """
     vec = VectorAssembler(inputCols=Z_COLS, outputCol="features").transform(z).select("customer_id", *Z_COLS, "features")
     # Every iteration of every start is one pass over the points: size the partitions to the
@@ -173,6 +174,8 @@ def kmeans_segments(z: DataFrame, k: int = 4, seed: int = 42, starts: int = 10,
     for i in range(starts):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features",
                        predictionCol="_cluster").fit(vec)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means start {i} has not converged after {max_iter} passes")
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)

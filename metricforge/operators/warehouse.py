@@ -56,26 +56,30 @@ def _valid_on(day: F.Column, valid_from: F.Column, valid_to: F.Column) -> F.Colu
 
 
 def priced_lines(receipt_lines: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
-                 dim_customer: DataFrame) -> DataFrame:
+                 dim_customer: DataFrame | None) -> DataFrame:
     """Latest delivery of every line with its store, product and customer versions attached.
 
     All lines are kept; ``store_sk`` / ``product_sk`` are NULL where no store or valid product
     version exists, and ``customer_sk`` where the customer is anonymous or has no valid version.
-    Amount columns are computed where a product version with both prices exists.
+    Amount columns are computed where a product version with both prices exists. Without
+    ``dim_customer`` no customer is looked up and all customer columns but the reference are NULL.
     """
     lines = latest_deliveries(receipt_lines).withColumn("sale_date", F.to_date("sale_ts"))
     stores = dim_store.select("store_sk", F.col("store_id").alias("_s_id"))
     prod = dim_product.select("product_sk", F.col("product_id").alias("_p_id"),
                               F.col("valid_from").alias("product_valid_from"),
                               F.col("valid_to").alias("_p_to"), "list_price", "standard_cost")
-    cust = dim_customer.select("customer_sk", F.col("customer_id").alias("_c_id"),
-                               F.col("valid_from").alias("customer_valid_from"),
-                               F.col("valid_to").alias("_c_to"))
     j = lines.join(stores, lines["store_id"] == stores["_s_id"], "left")
     j = j.join(prod, (j["product_id"] == prod["_p_id"])
                & _valid_on(j["sale_date"], prod["product_valid_from"], prod["_p_to"]), "left")
-    j = j.join(cust, (j["customer_id"] == cust["_c_id"])
-               & _valid_on(j["sale_date"], cust["customer_valid_from"], cust["_c_to"]), "left")
+    if dim_customer is None:
+        j = j.withColumns({"customer_sk": F.lit(None).cast("long"), "customer_valid_from": F.lit(None).cast("date")})
+    else:
+        cust = dim_customer.select("customer_sk", F.col("customer_id").alias("_c_id"),
+                                   F.col("valid_from").alias("customer_valid_from"),
+                                   F.col("valid_to").alias("_c_to"))
+        j = j.join(cust, (j["customer_id"] == cust["_c_id"])
+                   & _valid_on(j["sale_date"], cust["customer_valid_from"], cust["_c_to"]), "left")
 
     rate = F.coalesce(F.col("discount_rate"), F.lit(0).cast("decimal(4,2)"))
     qp = (F.col("quantity") * F.col("list_price")).cast(_PRODUCT_EXACT)
@@ -173,7 +177,8 @@ def margin_by_product_month(facts: DataFrame, dim_product: DataFrame, versions:
         raise ValueError("versions must be 'current' or 'all'")
     j = per_version.join(dim, "product_sk")
     mean = F.when(F.sum("_pct_n") > 0,
-                  F.round(F.sum("_pct_sum").cast("decimal(38,8)") / F.sum("_pct_n"), 6))
+                  # narrow types leave the quotient 15 decimals, so that only the last step rounds
+                  F.round(F.sum("_pct_sum").cast("decimal(20,2)") / F.sum("_pct_n").cast("decimal(12,0)"), 6))
     out = (j.groupBy("year", "month", "category", "brand", "product_name")
            .agg(F.sum("_net").cast(MONEY_SUM).alias("net_revenue"),
                 F.sum("_margin").cast(MONEY_SUM).alias("margin_value"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricforge.config import new_output_dir
 from metricforge.functions.numbering import materialize
 from metricforge.operators import customers as cu
+from metricforge.sources.catalog import replace_table
 from metricforge.sources.files import Tables
 
 
@@ -100,12 +101,11 @@ def scoring_job(spark: SparkSession, data_dir: str, table: str = "customer_score
                                   F.lit(None).cast("double").alias("recall"), F.lit(None).cast("double").alias("f1"),
                                   (F.col("positives") + F.col("negatives")).alias("support"))
     metrics = cu.classification_report(test).unionByName(auc)
-    metrics.write.mode("overwrite").saveAsTable(f"{table}_metrics")
+    replace_table(metrics, f"{table}_metrics")
     out = (scores.join(segments, "customer_id").join(prepared.select("customer_id", "revenue_12m"), "customer_id")
            .select("customer_id", "segment_cluster", "churn_label", "churn_proba",
                    cu.ltv_score(F.col("revenue_12m"), F.col("churn_proba")).alias("ltv_score")))
-    out.write.mode("overwrite").saveAsTable(table)
-    return spark.table(table)
+    return replace_table(out, table)
 
 
 def segment_profile(spark: SparkSession, data_dir: str, table: str = "customer_scores") -> DataFrame:

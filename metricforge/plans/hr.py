@@ -73,9 +73,7 @@ def export_indicators(spark: SparkSession, data_dir: str, prefix: str | None = N
         path = prefix + name
         hr.write_csv(report, path)
         written = spark.read.option("header", True).csv(path)
-        counts.append(written.select(F.lit(name).alias("file_name"),
-                                     F.lit(path).alias("path")).groupBy("file_name", "path")
-                      .agg(F.count(F.lit(1)).alias("rows")))
+        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).withColumn("file_name", F.lit(name)))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

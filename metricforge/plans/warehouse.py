@@ -26,16 +26,17 @@ from metricforge.sources.files import Tables
 @dataclass
 class Warehouse:
     dim_product: DataFrame
-    dim_customer: DataFrame
+    dim_customer: DataFrame | None
     dim_store: DataFrame
     priced: DataFrame
     facts: DataFrame
 
 
-def build(spark: SparkSession, data_dir: str) -> Warehouse:
+def build(spark: SparkSession, data_dir: str, customers: bool = True) -> Warehouse:
+    """Dimensions and priced facts; reports that do not look at customers leave them out."""
     t = Tables(spark, data_dir)
     dim_product = dims.scd2_product(t.product_feed)
-    dim_customer = dims.scd2_customer(t.customer_feed)
+    dim_customer = dims.scd2_customer(t.customer_feed) if customers else None
     dim_store = dims.dim_store(t.stores)
     priced = wh.priced_lines(t.receipt_lines, dim_store, dim_product, dim_customer)
     return Warehouse(dim_product, dim_customer, dim_store, priced, wh.fact_rows(priced))
@@ -70,21 +71,21 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir)
+    w = build(spark, data_dir, customers=False)
     return wh.margin_by_product_month(w.facts, w.dim_product, versions="current")
 
 
 def margin_by_product_month_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir)
+    w = build(spark, data_dir, customers=False)
     return wh.margin_by_product_month(w.facts, w.dim_product, versions="all")
 
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.store_daily_revenue(build(spark, data_dir).facts)
+    return wh.store_daily_revenue(build(spark, data_dir, customers=False).facts)
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir)
+    w = build(spark, data_dir, customers=False)
     return wh.channel_mix(w.facts, w.dim_store)
 
 
@@ -94,17 +95,17 @@ def top_customers_margin_12m(spark: SparkSession, data_dir: str, as_of=None) ->
 
 
 def margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir)
+    w = build(spark, data_dir, customers=False)
     return wh.margin_trend(wh.channel_mix(w.facts, w.dim_store))
 
 
 def category_brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir)
+    w = build(spark, data_dir, customers=False)
     return wh.category_brand_rollup(w.facts, w.dim_product)
 
 
 def store_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir)
+    w = build(spark, data_dir, customers=False)
     return wh.store_rank_in_region(w.facts, w.dim_store)
 
 

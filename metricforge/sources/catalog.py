@@ -19,14 +19,23 @@ def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def _new_version(spark: SparkSession, name: str, base_dir: str | None = None) -> str:
+    base = (base_dir or f"{shared_dir(spark)}/tables").rstrip("/")
+    return f"{base}/{name.replace('.', '/')}/v-{uuid.uuid4().hex}"
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
 
 
 def create_table_if_missing(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` with the declared column types, stored as Parquet."""
+    """``CREATE TABLE IF NOT EXISTS`` with the declared column types, stored as Parquet.
+
+    The rows lie in a folder of their own, so files that an earlier session left under the same name,
+    but without a catalog entry, are not in the way.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({cols}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({cols}) USING parquet LOCATION '{_new_version(spark, name)}'")
 
 
 def overwrite_into(df: DataFrame, name: str) -> None:
@@ -43,8 +52,7 @@ def replace_table(df: DataFrame, name: str, base_dir: str | None = None) -> Data
     retention policy of that storage to remove.
     """
     spark = df.sparkSession
-    base = (base_dir or f"{shared_dir(spark)}/tables").rstrip("/")
-    path = f"{base}/{name.replace('.', '/')}/v-{uuid.uuid4().hex}"
+    path = _new_version(spark, name, base_dir)
     df.write.parquet(path)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{path}'")

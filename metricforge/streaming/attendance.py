@@ -46,21 +46,9 @@ def partials_for(employees: DataFrame):
 
 
 def start(attendance: DataFrame, employees: DataFrame, ledger_path: str, checkpoint: str,
-          trigger: str | None = None, max_lateness: str | None = None) -> StreamingQuery:
-    """Start the stream; ``max_lateness`` bounds the de-duplication state.
-
-    Without it every row seen is kept in state, so a repeat is dropped however late it comes.
-    With it (for example ``"30 days"``) the caller promises that rows, repeats included, arrive
-    at most that long after their ``work_date``; state older than that is then dropped.
-    """
-    if max_lateness is None:
-        stream = attendance.dropDuplicates()
-    else:
-        cols = attendance.columns
-        stream = (attendance.withColumn("event_ts", F.col("work_date").cast("timestamp"))
-                  .withWatermark("event_ts", max_lateness)
-                  .dropDuplicatesWithinWatermark(cols).select(*cols))
-    return run(stream, Ledger(ledger_path, LEDGER_SCHEMA), partials_for(employees), checkpoint, trigger)
+          trigger: str | None = None) -> StreamingQuery:
+    """Start the stream; every row seen is kept in state, so a repeat is dropped however late it comes."""
+    return run(attendance.dropDuplicates(), Ledger(ledger_path, LEDGER_SCHEMA), partials_for(employees), checkpoint, trigger)
 
 
 def result(spark: SparkSession, ledger_path: str) -> DataFrame:

@@ -35,28 +35,15 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def matched_lines(orders: DataFrame, items: DataFrame, max_gap: str | None = None) -> DataFrame:
+def matched_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct order lines joined to their completed order's month, as pairs complete.
 
-    Without ``max_gap`` nothing is ever dropped from the join or de-duplication state. With
-    ``max_gap`` (for example ``"2 days"``) the caller promises that an order and its lines, and
-    a line and its repeats, arrive at most that far apart; arrival is the micro-batch time,
-    which Spark records in the offset log, so a replayed batch sees the same value. Watermarks
-    on arrival then let Spark drop state older than about twice ``max_gap``.
+    Nothing is ever dropped from the join or de-duplication state, so an order and its lines may
+    arrive any time apart, also when the stream was stopped in between.
     """
     o = (orders.filter(F.col("status") == F.lit(COMPLETED))
          .select("order_id", month_start_ts("order_date").alias("month")))
-    i = items.select("order_id", "product_id", "quantity", "unit_price")
-    if max_gap is None:
-        return i.dropDuplicates().join(o, "order_id")
-    o = o.withColumn("o_arrived", F.current_timestamp()).withWatermark("o_arrived", max_gap)
-    i = (i.withColumn("i_arrived", F.current_timestamp()).withWatermark("i_arrived", max_gap)
-         .dropDuplicatesWithinWatermark(["order_id", "product_id", "quantity", "unit_price"]))
-    gap = F.expr(f"INTERVAL {max_gap}")
-    cond = ((i["order_id"] == o["order_id"])
-            & (F.col("i_arrived") >= F.col("o_arrived") - gap)
-            & (F.col("i_arrived") <= F.col("o_arrived") + gap))
-    return i.join(o, cond).select(i["order_id"], "product_id", "quantity", "unit_price", "month")
+    return items.select("order_id", "product_id", "quantity", "unit_price").dropDuplicates().join(o, "order_id")
 
 
 def monthly_partials(matched: DataFrame) -> DataFrame:
@@ -66,9 +53,9 @@ def monthly_partials(matched: DataFrame) -> DataFrame:
 
 
 def start(orders: DataFrame, items: DataFrame, ledger_path: str, checkpoint: str,
-          trigger: str | None = None, max_gap: str | None = None) -> StreamingQuery:
+          trigger: str | None = None) -> StreamingQuery:
     ledger = Ledger(ledger_path, LEDGER_SCHEMA)
-    return run(matched_lines(orders, items, max_gap), ledger, monthly_partials, checkpoint, trigger)
+    return run(matched_lines(orders, items), ledger, monthly_partials, checkpoint, trigger)
 
 
 def result(spark: SparkSession, ledger_path: str) -> DataFrame:
