@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words whose ids a task remembers; then it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+#: Punctuation that often ends a word.
+PUNCTUATION = ".,;:!?"
 #: Words encoded in one call.
 TOGETHER = 2000
 
@@ -26,6 +29,11 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.separator, self.mark = min((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
         self.ids: dict[bytes, bytes] = {}
+        self.ends: dict[str, bytes] = {}
+        # the byte-level alphabet: printable bytes stand for themselves, the others follow from code point 256 on
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        self.alphabet = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
@@ -34,18 +42,44 @@ class WordTokenizer:
             _CACHES[path] = cls(path)
         return _CACHES[path]
 
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word of letters only, which every rule before the merges leaves whole."""
+        data = unicodedata.normalize("NFC", word).lower().encode().decode("latin-1").translate(self.alphabet)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(data)], np.uint32).tobytes()
+
     def _learn(self, words: list[bytes]) -> None:
-        """Encode many words at once, kept apart by a special token, which no rule of the tokenizer crosses."""
-        texts = [w.decode() for w in words]
-        plain = [i for i, t in enumerate(texts) if self.mark not in t]
+        """Remember the ids of `words`.
+
+        Letters followed by punctuation are two parts with ids of their own. Words of other kinds are
+        encoded together, kept apart by a special token, which no rule of the tokenizer crosses.
+        """
+        known, whole = self.ids, []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(PUNCTUATION)
+            # two letters whose lower case depends on their neighbours or has a mark of its own
+            if not letters.isalpha() or "\u03a3" in letters or "\u0130" in letters:
+                whole.append((word, text))
+                continue
+            key = letters.lower().encode()
+            ids = known.get(key)
+            if ids is None:
+                ids = known[key] = self._letters(letters)
+            if len(letters) < len(text):
+                end = text[len(letters) :]
+                if end not in self.ends:
+                    self.ends[end] = np.array(self.tokenizer.encode(end, add_special_tokens=False).ids, np.uint32).tobytes()
+                ids += self.ends[end]
+            known[word] = ids
+        plain = [(word, text) for word, text in whole if self.mark not in text]
         for first in range(0, len(plain), TOGETHER):
             part = plain[first : first + TOGETHER]
-            ids = np.array(self.tokenizer.encode(self.mark.join([texts[i] for i in part]), add_special_tokens=False).ids, np.uint32)
-            for i, own in zip(part, np.split(ids, np.flatnonzero(ids == self.separator)), strict=True):
-                self.ids[words[i]] = own[int(own[:1].tolist() == [self.separator]) :].tobytes()
-        for word, text in zip(words, texts, strict=True):
+            ids = np.array(self.tokenizer.encode(self.mark.join([text for _, text in part]), add_special_tokens=False).ids, np.uint32)
+            for (word, _), own in zip(part, np.split(ids, np.flatnonzero(ids == self.separator)), strict=True):
+                known[word] = own[int(own[:1].tolist() == [self.separator]) :].tobytes()
+        for word, text in whole:
             if self.mark in text:
-                self.ids[word] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+                known[word] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """For each text its ids as unsigned little-endian 32-bit numbers; none for NULL."""
