@@ -55,7 +55,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", size: int
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids_crc32", "ids", "_pieces")]
-    cut_docs = docs.select(*[F.col(f"`{c}`") for c in kept], cut(F.col(text)).alias("_pieces"))
+    # declared nondeterministic, or Spark would cut each text once more to see whether it has pieces
+    cut_docs = docs.select(*[F.col(f"`{c}`") for c in kept], cut.asNondeterministic()(F.col(text)).alias("_pieces"))
     exploded = cut_docs.select(*[F.col(f"`{c}`") for c in kept], F.posexplode("_pieces").alias("piece", "_pieces"))
     return exploded.select(*[F.col(f"`{c}`") for c in kept], "piece", "_pieces.*")
 

@@ -3,38 +3,81 @@
 from __future__ import annotations
 
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words whose ids a task remembers; then it starts anew.
+#: Words whose ids a task remembers, about 200 MB; then it starts anew.
 REMEMBERED_WORDS = 1_000_000
 #: Punctuation that often ends a word.
-PUNCTUATION = ".,;:!?"
-#: Words encoded in one call.
-TOGETHER = 2000
+PUNCTUATION = b".,;:!?"
 
 _CACHES: dict[str, WordTokenizer] = {}
 
 
-class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins characters across white space, so that words can be cached.
+def _packed(ids) -> bytes:
+    return array("I", ids).tobytes()
 
-    Its ids are those of `Tokenizer.encode(text, add_special_tokens=False)`.
-    """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.separator, self.mark = min((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
-        self.ids: dict[bytes, bytes] = {}
-        self.ends: dict[str, bytes] = {}
+class WordIds(dict):
+    """The ids of each word, as unsigned 32-bit numbers, found when it is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.ends: dict[bytes, bytes] = {}
         # the byte-level alphabet: printable bytes stand for themselves, the others follow from code point 256 on
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         self.alphabet = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        letters = word.rstrip(PUNCTUATION)
+        if len(letters) < len(word) and self._is_letters(letters):  # two parts with ids of their own
+            end = word[len(letters) :]
+            if end not in self.ends:
+                self.ends[end] = self._encode(end)
+            ids = self[letters] + self.ends[end]
+        elif word.isalpha():  # A-Z and a-z only
+            lower = word.lower()
+            ids = self._merge(lower.decode()) if lower == word else self[lower]
+        elif self._is_letters(word):
+            lower = unicodedata.normalize("NFC", word.decode()).lower().encode()
+            ids = self._merge(lower.decode("latin-1").translate(self.alphabet))
+        else:
+            ids = self._encode(word)
+        self[word] = ids
+        return ids
+
+    @staticmethod
+    def _is_letters(word: bytes) -> bool:
+        """Whether every rule before the merges leaves the word whole, and its lower case needs no other rule."""
+        if word.isascii():
+            return word.isalpha()
+        text = word.decode()
+        # two letters whose lower case depends on their neighbours or has a mark of its own
+        return text.isalpha() and "Σ" not in text and "İ" not in text
+
+    def _merge(self, letters: str) -> bytes:
+        return _packed([token.id for token in self.model.tokenize(letters)])
+
+    def _encode(self, word: bytes) -> bytes:
+        return _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+
+
+class WordTokenizer:
+    """Encodes texts with a tokenizer that never joins characters across white space, so that words can be remembered.
+
+    Its ids are those of `Tokenizer.encode(text, add_special_tokens=False)`.
+    """
+
+    def __init__(self, path: str):
+        self.ids = WordIds(Tokenizer.from_file(path))
+
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
         """One tokenizer for each file and Python process."""
@@ -42,53 +85,7 @@ class WordTokenizer:
             _CACHES[path] = cls(path)
         return _CACHES[path]
 
-    def _letters(self, word: str) -> bytes:
-        """The ids of a word of letters only, which every rule before the merges leaves whole."""
-        data = unicodedata.normalize("NFC", word).lower().encode().decode("latin-1").translate(self.alphabet)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(data)], np.uint32).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of `words`.
-
-        Letters followed by punctuation are two parts with ids of their own. Words of other kinds are
-        encoded together, kept apart by a special token, which no rule of the tokenizer crosses.
-        """
-        known, whole = self.ids, []
-        for word in words:
-            text = word.decode()
-            letters = text.rstrip(PUNCTUATION)
-            # two letters whose lower case depends on their neighbours or has a mark of its own
-            if not letters.isalpha() or "\u03a3" in letters or "\u0130" in letters:
-                whole.append((word, text))
-                continue
-            key = letters.lower().encode()
-            ids = known.get(key)
-            if ids is None:
-                ids = known[key] = self._letters(letters)
-            if len(letters) < len(text):
-                end = text[len(letters) :]
-                if end not in self.ends:
-                    self.ends[end] = np.array(self.tokenizer.encode(end, add_special_tokens=False).ids, np.uint32).tobytes()
-                ids += self.ends[end]
-            known[word] = ids
-        plain = [(word, text) for word, text in whole if self.mark not in text]
-        for first in range(0, len(plain), TOGETHER):
-            part = plain[first : first + TOGETHER]
-            ids = np.array(self.tokenizer.encode(self.mark.join([text for _, text in part]), add_special_tokens=False).ids, np.uint32)
-            for (word, _), own in zip(part, np.split(ids, np.flatnonzero(ids == self.separator)), strict=True):
-                known[word] = own[int(own[:1].tolist() == [self.separator]) :].tobytes()
-        for word, text in whole:
-            if self.mark in text:
-                known[word] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """For each text its ids as unsigned little-endian 32-bit numbers; none for NULL."""
         for text in texts.cast(pa.large_binary()):
-            words = (text.as_py() or b"").split()
-            new = set(words).difference(self.ids)
-            if new:
-                if len(self.ids) + len(new) > REMEMBERED_WORDS:
-                    self.ids = {}
-                    new = set(words)
-                self._learn(list(new))
-            yield b"".join(map(self.ids.__getitem__, words))
+            yield b"".join(map(self.ids.__getitem__, (text.as_py() or b"").split()))
