@@ -184,7 +184,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
                 [pa.array(scores, pa.float64()), pa.array(found, pa.list_(segment))], ["score", "segments"]
             )
 
-    return docs.withColumn("toxicity", judge(F.col(text)))
+    # else Spark would judge each text once to filter by the result and again to return it
+    return docs.withColumn("toxicity", judge.asNondeterministic()(F.col(text)))
 
 
 def id_fold(doc_id: Column, folds: int) -> Column:
