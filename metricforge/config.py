@@ -37,6 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
             current = f"{base}/_checkpoints"
         sc.setCheckpointDir(current)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from metricforge.config import COMPLETED, DEFAULT_AS_OF, as_date
 from metricforge.functions.dates import midnight_lit, month_index, month_start_date, month_start_ts
-from metricforge.functions.numbering import rank_min, global_sequence
+from metricforge.functions.numbering import global_sequence, materialize, rank_min
 from metricforge.functions.rows import drop_exact_repeats
 
 REVENUE = T.DecimalType(38, 4)
@@ -281,6 +281,7 @@ def rfm_scores(orders: DataFrame, items: DataFrame, as_of: dt.date | str | None
             .select("customer_id",
                     F.datediff(F.lit(as_of).cast("date"), F.to_date("_last")).cast("int").alias("recency_days"),
                     "frequency", "monetary"))
+    base = materialize(base)
     n = base.count()
     ranked = rank_min(base, ["recency_days"], [True], ["customer_id"], name="_rr")
     ranked = rank_min(ranked, ["frequency"], [False], ["customer_id"], name="_fr")
@@ -499,6 +500,7 @@ def basket_pairs(orders: DataFrame, items: DataFrame, min_orders: int = 20) -> D
     o = completed_orders(orders).select("order_id")
     baskets = (distinct_items(items).select("order_id", "product_id").join(o, "order_id")
                .distinct())
+    baskets = materialize(baskets)
     n_orders = baskets.select("order_id").distinct().count()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     frequent = support.filter(F.col("_n") >= min_orders)

@@ -64,9 +64,13 @@ def key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def orphans(df: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Rows whose non-NULL ``column`` is missing from the parent's keys."""
+    """One-row count of rows whose non-NULL ``column`` is missing from the parent's keys.
+
+    Rows are counted per key before the join, so a key that holds many rows is no hot spot.
+    """
     keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return df.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.join(keys, column, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
 
 
 def validate(tables: dict[str, DataFrame], schema: dict[str, TableSpec] = SHOP_SCHEMA) -> DataFrame:
@@ -78,7 +82,6 @@ def validate(tables: dict[str, DataFrame], schema: dict[str, TableSpec] = SHOP_S
                                                      F.lit("primary_key").alias("rule"), "violations"))
         for col, (parent, pkey) in spec.refs.items():
             parts.append(orphans(df, col, tables[parent], pkey)
-                         .agg(F.count(F.lit(1)).alias("violations"))
                          .select(F.lit(name).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"),
                                  "violations"))
         row = df.agg(F.count_if(null_violation(spec)).alias("not_null"),

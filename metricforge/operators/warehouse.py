@@ -435,15 +435,18 @@ def receipt_audit(receipt_lines: DataFrame, stores: DataFrame, product_feed: Dat
                   customer_feed: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Counts of delivery-quality problems, one row per check.
 
-    Each count is one aggregation pass; references are resolved with left joins against the
-    distinct keys of the master tables, so no master table is ever collected.
+    Deliveries equal in (line_id, ingested_at) are copies. One pass counts them and finds each
+    line's latest delivery; references are resolved with left joins against the distinct keys of
+    the master tables, so no master table is ever collected.
     """
-    deliveries = receipt_lines.select(*RECEIPT_COLS)
-    copies = (deliveries.groupBy(*RECEIPT_COLS).agg(F.count(F.lit(1)).alias("_n"))
-              .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("redelivered")))
-    corrected = (deliveries.distinct().groupBy("line_id").agg(F.count(F.lit(1)).alias("_d"))
-                 .agg(F.count_if(F.col("_d") >= 2).alias("corrected")))
-    latest = latest_deliveries(receipt_lines).withColumn("sale_date", F.to_date("sale_ts"))
+    values = [c for c in RECEIPT_COLS if c not in ("line_id", "ingested_at")]
+    deliveries = (receipt_lines.groupBy("line_id", "ingested_at")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(*values)).alias("_v")))
+    latest = (deliveries.groupBy("line_id")
+              .agg(F.sum(F.col("_n") - 1).alias("_copies"), F.count(F.lit(1)).alias("_distinct"),
+                   F.max(F.struct("ingested_at", "_v")).alias("_best"))
+              .select("line_id", "_copies", "_distinct", "_best.ingested_at", "_best._v.*")
+              .withColumn("sale_date", F.to_date("sale_ts")))
     known_store = stores.select(F.col("store_id").alias("_st")).distinct()
     known_product = product_feed.select(F.col("product_id").alias("_pf")).distinct()
     known_customer = customer_feed.select(F.col("customer_id").alias("_cf")).distinct()
@@ -456,13 +459,66 @@ def receipt_audit(receipt_lines: DataFrame, stores: DataFrame, product_feed: Dat
          .join(known_product, F.col("product_id") == known_product["_pf"], "left")
          .join(known_customer, F.col("customer_id") == known_customer["_cf"], "left"))
     per_line = j.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("redelivered"),
+        F.count_if(F.col("_distinct") >= 2).alias("corrected"),
         F.count_if(F.col("ingested_at") > F.col("sale_ts") + F.expr("INTERVAL 1 DAY")).alias("late"),
         F.count_if(F.col("_st").isNull()).alias("unknown_store"),
         F.count_if(F.col("_pf").isNull()).alias("unknown_product"),
         F.count_if(F.col("_pf").isNotNull() & ~F.col("_has_version")).alias("no_product_version"),
         F.count_if(F.col("customer_id").isNotNull() & F.col("_cf").isNull()).alias("unknown_customer"),
         F.count_if(F.col("quantity") < 0).alias("negative_quantity"))
-    return _audit_rows(copies).unionByName(_audit_rows(corrected)).unionByName(_audit_rows(per_line))
+    return _audit_rows(per_line)
+
+
+def load_outcomes(receipt_lines: DataFrame, stores: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What became of every delivered row: one row per delivery and outcome, with the ``rows`` it stands for.
+
+    The first that applies: ``REPEAT`` (a further copy of a delivery), ``SUPERSEDED`` (the line has a
+    later delivery), ``NO_STORE``, ``NO_PRODUCT_VERSION``, ``NO_PRICE`` or ``LOADED``. A delivery
+    without a time counts as the earliest of its line.
+    """
+    values = ["order_ref", "sale_ts", "store_id", "product_id", "customer_id", "quantity", "discount_rate"]
+    d = (receipt_lines.groupBy("line_id", "ingested_at")
+         .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(*values)).alias("_v"))
+         .select("line_id", "ingested_at", "_n", "_v.*"))
+    newest = F.max("ingested_at").over(Window.partitionBy("line_id"))  # a few deliveries for each line
+    d = d.withColumn("_old", ~F.col("ingested_at").eqNullSafe(newest)).withColumn("_day", F.to_date("sale_ts"))
+    known = stores.select(F.col("store_id").alias("_st")).distinct()
+    versions = dim_product.select(F.col("product_id").alias("_p"), F.col("valid_from").alias("_vf"),
+                                  F.col("valid_to").alias("_vt"), "list_price", "standard_cost")
+    j = (d.join(known, F.col("store_id") == F.col("_st"), "left")
+         .join(versions, (F.col("product_id") == F.col("_p"))
+               & _valid_on(F.col("_day"), F.col("_vf"), F.col("_vt")), "left"))
+    outcome = (F.when(F.col("_old"), "SUPERSEDED").when(F.col("_st").isNull(), "NO_STORE")
+               .when(F.col("_p").isNull(), "NO_PRODUCT_VERSION")
+               .when(F.col("list_price").isNull() | F.col("standard_cost").isNull(), "NO_PRICE").otherwise("LOADED"))
+    kinds = F.array(F.struct(outcome.alias("outcome"), F.lit(1).cast("bigint").alias("rows")),
+                    F.struct(F.lit("REPEAT").alias("outcome"), (F.col("_n") - 1).alias("rows")))
+    return j.select("line_id", "ingested_at", *values, F.inline(kinds)).filter("rows > 0")
+
+
+def load_reconciliation(outcomes: DataFrame) -> DataFrame:
+    """Delivered rows and their quantity per delivery day and outcome."""
+    return (outcomes.groupBy(F.to_date("ingested_at").alias("delivery_date"), "outcome")
+            .agg(F.sum("rows").alias("deliveries"), F.sum(F.col("quantity") * F.col("rows")).cast(MONEY_SUM).alias("quantity")))
+
+
+LOAD_RECONCILIATION_SQL = """
+WITH dim_product AS (""" + SCD2_PRODUCT_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY line_id, ingested_at) AS copy,
+             MAX(ingested_at) OVER (PARTITION BY line_id) AS newest FROM receipt_lines),
+o AS (SELECT r.*, CASE WHEN copy > 1 THEN 'REPEAT'
+                       WHEN ingested_at IS DISTINCT FROM newest THEN 'SUPERSEDED'
+                       WHEN NOT EXISTS (SELECT 1 FROM stores s WHERE s.store_id = r.store_id) THEN 'NO_STORE'
+                       WHEN p.product_id IS NULL THEN 'NO_PRODUCT_VERSION'
+                       WHEN p.list_price IS NULL OR p.standard_cost IS NULL THEN 'NO_PRICE'
+                       ELSE 'LOADED' END AS outcome
+      FROM r LEFT JOIN dim_product p ON p.product_id = r.product_id AND p.valid_from <= CAST(r.sale_ts AS DATE)
+           AND (p.valid_to IS NULL OR CAST(r.sale_ts AS DATE) <= p.valid_to))
+SELECT CAST(ingested_at AS DATE) AS delivery_date, outcome, COUNT(*) AS deliveries,
+       CAST(SUM(quantity) AS DECIMAL(28,2)) AS quantity
+FROM o GROUP BY 1, 2
+"""
 
 
 def _audit_rows(totals: DataFrame) -> DataFrame:

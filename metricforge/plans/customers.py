@@ -108,6 +108,27 @@ def scoring_job(spark: SparkSession, data_dir: str, table: str = "customer_score
     return replace_table(out, table)
 
 
+def segment_drift(spark: SparkSession, data_dir: str, earlier="2025-07-05", later="2026-01-01",
+                  table: str = "customer_segment_flows") -> DataFrame:
+    """How customers move between segments from one reference date to a later one.
+
+    Each date has its own features and its own fit over all customers. The number of customers per
+    pair of segments is stored as ``table``.
+    """
+    sides = []
+    for name, as_of in (("from", earlier), ("to", later)):
+        prepared = _prepared(spark, data_dir, as_of)
+        segments = cu.kmeans_segments(cu.standardize(prepared)).select("customer_id", "segment_cluster")
+        sides.append(segments.join(prepared, "customer_id").select(
+            "customer_id", F.col("segment_cluster").alias(f"{name}_segment"),
+            F.col("revenue_12m").cast("double").alias(f"{name}_revenue")))
+    drift = materialize(sides[0].join(sides[1], "customer_id").select(
+        "customer_id", "from_segment", "to_segment", "from_revenue", "to_revenue",
+        (F.col("from_segment") != F.col("to_segment")).alias("moved")))
+    replace_table(drift.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")), table)
+    return drift
+
+
 def segment_profile(spark: SparkSession, data_dir: str, table: str = "customer_scores") -> DataFrame:
     """Per-segment profile of a fresh scoring run."""
     scores = scoring_job(spark, data_dir, table=table)

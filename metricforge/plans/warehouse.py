@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricforge.config import new_output_dir
+from metricforge.functions.numbering import materialize
 from metricforge.operators import dimensions as dims
 from metricforge.operators import line_merge as merge
 from metricforge.operators import warehouse as wh
@@ -50,12 +51,40 @@ def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.product_changes(Tables(spark, data_dir).product_feed)
 
 
-def scd2_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.scd2_product(Tables(spark, data_dir).product_feed)
+def default_database(data_dir: str) -> str:
+    """The database of an input folder, so that loads of different folders never mix."""
+    return "dw_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
 
 
-def scd2_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.scd2_customer(Tables(spark, data_dir).customer_feed)
+def scd2_product(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The type-2 product dimension, stored as a new snapshot of ``dim_product``."""
+    return _store(spark, database or default_database(data_dir), "dim_product",
+                  dims.scd2_product(Tables(spark, data_dir).product_feed))
+
+
+def scd2_customer(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The type-2 customer dimension, stored as a new snapshot of ``dim_customer``."""
+    return _store(spark, database or default_database(data_dir), "dim_customer",
+                  dims.scd2_customer(Tables(spark, data_dir).customer_feed))
+
+
+def _store(spark: SparkSession, db: str, name: str, df: DataFrame, base_dir: str | None = None) -> DataFrame:
+    catalog.ensure_database(spark, db)
+    return catalog.replace_table(df, f"{db}.{name}", base_dir)
+
+
+def store_dimension(spark: SparkSession, db: str, stores: DataFrame, base_dir: str | None = None) -> DataFrame:
+    """Upsert ``stores`` into the stored store dimension: known stores keep their keys, new ones get higher keys."""
+    dim = dims.dim_store(stores)
+    if spark.catalog.tableExists(f"{db}.dim_store"):
+        dim = dims.upsert(spark.table(f"{db}.dim_store"), dim.drop("store_sk"), ["store_id"], "store_sk")
+    return _store(spark, db, "dim_store", dim, base_dir)
+
+
+def store_fact(spark: SparkSession, db: str, priced: DataFrame, base_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the sales fact with the dimensions' surrogate keys, and the lines that could not be priced."""
+    return (_store(spark, db, "fact_sales", wh.stored_fact(wh.fact_rows(priced)), base_dir),
+            _store(spark, db, "fact_sales_quarantine", wh.quarantined_lines(priced), base_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +95,15 @@ def surrogate_keys(spark: SparkSession, data_dir: str, existing_max: int = 0) ->
     return dims.surrogate_keys(Tables(spark, data_dir).product_feed, existing_max)
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.fact_sales(build(spark, data_dir).facts)
+def fact_sales(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The sales fact by business keys; also stores the dimensions, the keyed fact and its quarantine."""
+    db = database or default_database(data_dir)
+    t = Tables(spark, data_dir)
+    dim_store = store_dimension(spark, db, t.stores)
+    priced = materialize(wh.priced_lines(t.receipt_lines, dim_store, scd2_product(spark, data_dir, db),
+                                         scd2_customer(spark, data_dir, db)))
+    store_fact(spark, db, priced)
+    return wh.fact_sales(wh.fact_rows(priced))
 
 
 def margin_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +160,15 @@ def receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                             dims.scd2_product(t.product_feed))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Account for every delivered row per delivery day; the rows that could not be priced are stored with their reason."""
+    t = Tables(spark, data_dir)
+    outcomes = materialize(wh.load_outcomes(t.receipt_lines, t.stores, dims.scd2_product(t.product_feed)))
+    _store(spark, database or default_database(data_dir), "receipt_lines_not_loaded",
+           outcomes.filter(F.col("outcome").startswith("NO_")))
+    return wh.load_reconciliation(outcomes)
+
+
 # One row per applied daily batch, appended after the batch's merge pass.
 APPLIED_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()), T.StructField("inserted", T.LongType()),
@@ -160,7 +205,7 @@ def merge_deliveries(spark: SparkSession, receipt_lines: DataFrame, workdir: str
         batch = receipt_lines.filter((F.col("ingested_at") >= F.lit(lo).cast("timestamp_ntz"))
                                      & (F.col("ingested_at") < F.lit(hi).cast("timestamp_ntz")))
         counts = merge.merge_batch(spark, batch, target)
-        entry = [(d, counts["inserted"], counts["updated"]) for d in chunk]
+        entry = [(d, *counts.get(d, (0, 0))) for d in chunk]
         (spark.createDataFrame(entry, "batch_date date, inserted bigint, updated bigint")
          .withColumn("applied_at", F.localtimestamp())
          .coalesce(1).write.mode("append").parquet(log))
@@ -194,13 +239,12 @@ def nightly_load(spark: SparkSession, data_dir: str, database: str | None = None
     priced from the written copies, so every step reads stored data rather than recomputing
     the history. The default database is named after the input folder.
     """
-    db = database or "dw_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    catalog.ensure_database(spark, db)
+    db = database or default_database(data_dir)
     t = Tables(spark, data_dir)
     written: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        written[name] = catalog.replace_table(df, f"{db}.{name}", base_dir)
+        written[name] = _store(spark, db, name, df, base_dir)
         return written[name]
 
     store("ods_product", dims.latest_per_key(t.product_feed))
@@ -208,11 +252,10 @@ def nightly_load(spark: SparkSession, data_dir: str, database: str | None = None
     lines = store("ods_receipt_line", wh.latest_deliveries(t.receipt_lines))
     dim_product = store("dim_product", dims.scd2_product(t.product_feed))
     dim_customer = store("dim_customer", dims.scd2_customer(t.customer_feed))
-    dim_store = store("dim_store", dims.dim_store(t.stores))
+    dim_store = written["dim_store"] = store_dimension(spark, db, t.stores, base_dir)
     store("dim_date", dims.dim_date(lines))
     priced = wh.priced_lines(lines, dim_store, dim_product, dim_customer)
-    store("fact_sales", wh.stored_fact(wh.fact_rows(priced)))
-    store("fact_sales_quarantine", wh.quarantined_lines(priced))
+    written["fact_sales"], written["fact_sales_quarantine"] = store_fact(spark, db, priced, base_dir)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(f"{db}.{name}").alias("table_name"), "row_count")
               for name, df in written.items()]

@@ -1,10 +1,12 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from metricforge.operators import customers as cu
 from metricforge.plans import customers as jobs
+from metricforge.sources.files import Tables
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same, duckdb_rows
 
@@ -118,3 +120,14 @@ def test_scoring_job_and_profile(spark, scratch_dir):
     assert prof.agg(F.sum("customers")).first()[0] == out.count()
     metrics = {r["label"] for r in spark.table("scores_under_test_metrics").collect()}
     assert {"0", "1", "accuracy", "roc_auc"} <= metrics
+
+
+def test_segment_drift_compares_two_dates(spark):
+    d = sf_dir("0.001")
+    rows = jobs.segment_drift(spark, d, table="drift_test").collect()
+    assert len(rows) == Tables(spark, d).shop_customers.count()
+    assert all(r.moved == (r.from_segment != r.to_segment) for r in rows)
+    earlier = {r.customer_id: float(r.revenue_12m) for r in jobs.prepare_features(spark, d, as_of="2025-07-05").collect()}
+    assert {r.customer_id: r.from_revenue for r in rows} == earlier
+    flows = {(r.from_segment, r.to_segment): r.customers for r in spark.table("drift_test").collect()}
+    assert flows == Counter((r.from_segment, r.to_segment) for r in rows)

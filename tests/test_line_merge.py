@@ -33,7 +33,7 @@ def test_rerun_of_an_applied_batch_changes_nothing(spark, scratch_dir):
     first_day = lines.agg(F.min(F.to_date("ingested_at"))).first()[0]
     again = lines.filter(F.to_date("ingested_at") == F.lit(first_day))
     counts = merge.merge_batch(spark, again, f"{scratch_dir}/lines")
-    assert counts == {"inserted": 0, "updated": 0}
+    assert counts == {}
     after = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/lines").select(*merge.LINE_COLS).collect()))
     assert after == before
     assert_same(out, d, merge.FACT_SALES_MERGE_SQL)
@@ -51,9 +51,28 @@ def test_later_delivery_moving_a_line_to_another_sale_date(spark, scratch_dir):
                                     row(2, t0, t0 - dt.timedelta(hours=1), "9.00")],
                                    RAW_SCHEMAS["receipt_lines"])
     target = f"{scratch_dir}/lines"
-    assert merge.merge_batch(spark, first, target) == {"inserted": 2, "updated": 0}
-    assert merge.merge_batch(spark, second, target) == {"inserted": 0, "updated": 1}
+    assert merge.merge_batch(spark, first, target) == {t0.date(): (2, 0)}
+    assert merge.merge_batch(spark, second, target) == {t0.date() + dt.timedelta(days=1): (0, 1)}
     got = {r.line_id: (r.sale_ts, r.quantity, r.first_ingested_at)
            for r in spark.read.parquet(target).collect()}
     assert got == {1: (t0 + dt.timedelta(days=1), decimal.Decimal("4.00"), t0),
                    2: (t0, decimal.Decimal("2.00"), t0)}
+
+
+def test_moved_only_line_appears_once_and_each_day_has_its_own_counts(spark, scratch_dir):
+    t0 = dt.datetime(2024, 5, 1, 9)
+    day = dt.timedelta(days=1)
+
+    def row(line_id, sale, ingested, qty):
+        return (line_id, "R1", sale, ingested, "ST-0002", "SKU-9", None, decimal.Decimal(qty), None)
+
+    lines = spark.createDataFrame(
+        [row(1, t0, t0, "1.00"), row(1, t0 + day, t0 + day, "2.00"), row(2, t0, t0 + day, "3.00"),
+         row(1, t0 + 2 * day, t0 + 2 * day, "4.00")], RAW_SCHEMAS["receipt_lines"])
+    expected = {t0.date(): (1, 0), t0.date() + day: (1, 1), t0.date() + 2 * day: (0, 1)}
+    for days_per_pass in (1, 2, 3):
+        work = f"{scratch_dir}/{days_per_pass}"
+        out = dw.merge_deliveries(spark, lines, work, days_per_pass=days_per_pass)
+        assert sorted((r.line_id, r.quantity) for r in out.collect()) == [(1, decimal.Decimal("4.00")), (2, decimal.Decimal("3.00"))]
+        log = spark.read.parquet(f"{work}/applied").collect()
+        assert {r.batch_date: (r.inserted, r.updated) for r in log} == expected

@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from metricforge.functions.numbering import materialize
 from metricforge.operators import dimensions as dims
 from metricforge.operators import warehouse as wh
 from metricforge.plans import warehouse as jobs
@@ -27,6 +30,7 @@ CASES = [
     (jobs.returns_rate, wh.RETURNS_RATE_SQL, None, False),
     (jobs.receipt_audit, wh.RECEIPT_AUDIT_SQL, None, False),
     (jobs.store_daily_revenue, wh.STORE_DAILY_REVENUE_SQL, None, True),
+    (jobs.load_reconciliation, wh.LOAD_RECONCILIATION_SQL, None, False),
 ]
 
 
@@ -50,6 +54,42 @@ def test_all_versions_adds_up_to_channel_mix(spark):
     assert a == b == c
 
 
+def test_fact_and_quarantine_are_stored_and_account_for_every_line(spark):
+    d = sf_dir("0.001")
+    out = jobs.fact_sales(spark, d, database="dw_fact_test")
+    fact, left_out = spark.table("dw_fact_test.fact_sales"), spark.table("dw_fact_test.fact_sales_quarantine")
+    lines = Tables(spark, d).receipt_lines.select("line_id").distinct()
+    stored = fact.select("sales_id").unionByName(left_out.select(F.col("line_id").alias("sales_id")))
+    assert stored.count() == stored.distinct().count() == lines.count()
+    keyed = fact.join(spark.table("dw_fact_test.dim_product"), "product_sk").join(spark.table("dw_fact_test.dim_store"), "store_sk")
+    assert (sorted(map(tuple, keyed.select("sales_id", "product_id", "store_id").collect()))
+            == sorted(map(tuple, out.select("sales_id", "product_id", "store_id").collect())))
+
+
+def test_a_new_store_leaves_earlier_keys_alone(spark):
+    columns = "store_id string, store_name string, channel string, region string"
+    first = spark.createDataFrame([("ST-1", "a", None, "N"), ("ST-3", "c", "ONLINE", None)], columns)
+    second = spark.createDataFrame([("ST-1", "a", None, "N"), ("ST-2", "b", None, None), ("ST-3", "new name", "ONLINE", None)], columns)
+    jobs.store_dimension(spark, "dw_store_test", first)
+    got = jobs.store_dimension(spark, "dw_store_test", second)
+    assert sorted((r.store_sk, r.store_id, r.store_name) for r in got.collect()) == [(1, "ST-1", "a"), (2, "ST-3", "new name"), (3, "ST-2", "b")]
+
+
+def test_batches_applied_one_by_one_give_the_full_history(spark):
+    rows = [("2024-01-01 02:00", "A", "x"), ("2024-01-01 02:00", "B", None), ("2024-01-01 03:00", "A", "y"),
+            ("2024-01-02 02:00", "A", "y"), ("2024-01-02 02:00", "C", "z"), ("2024-01-05 02:00", "B", "w"),
+            ("2024-01-05 02:00", "A", None)]
+    feed = (spark.createDataFrame(rows, "t string, id string, name string")
+            .select("id", "name", F.col("t").cast("timestamp_ntz").alias("extracted_at")))
+    dim = dims.empty_dimension(spark, feed, "id", ["name"], "sk")
+    for day in sorted({r[0][:10] for r in rows}):
+        batch = feed.filter(F.to_date("extracted_at") == F.lit(day).cast("date"))
+        for _ in range(2):  # the second time changes nothing
+            dim = materialize(dims.apply_scd2_batch(dim, batch, dt.date.fromisoformat(day), "id", ["name"], "sk"))
+    full = dims.scd2_history(feed, "id", ["name"], "sk")
+    assert sorted(map(str, dim.collect())) == sorted(map(str, full.collect()))
+
+
 def test_one_current_version_per_key(spark):
     dim = jobs.scd2_product(spark, sf_dir("0.01"))
     per_key = dim.groupBy("product_id").agg(F.count_if("is_current").alias("n"))
