@@ -238,6 +238,29 @@ def store_daily_revenue(facts: DataFrame) -> DataFrame:
     return out.orderBy("store_id", "sale_date")
 
 
+def daily_comparison(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Store figures per sale day from two versions of the fact, side by side; ``matches`` is true where they agree.
+
+    A side without lines that day has 0. The month-to-date total is that of ``merged``.
+    """
+    names = ["lines", "net_revenue", "margin_value"]
+
+    def daily(facts: DataFrame, prefix: str = "") -> DataFrame:
+        return facts.groupBy("store_id", "sale_date").agg(
+            F.count(F.lit(1)).alias(prefix + names[0]), F.sum("net_amount").cast(MONEY_SUM).alias(prefix + names[1]),
+            F.sum("margin_amount").cast(MONEY_SUM).alias(prefix + names[2]))
+
+    both = daily(merged).join(daily(rebuilt, "rebuilt_"), ["store_id", "sale_date"], "full").fillna(0)
+    to_date = (Window.partitionBy("store_id", F.trunc("sale_date", "month")).orderBy("sale_date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matches = F.lit(True)
+    for name in names:
+        matches &= F.col(name) == F.col(f"rebuilt_{name}")
+    return both.select("store_id", "sale_date", *names,
+                       F.sum("net_revenue").over(to_date).cast(T.DecimalType(38, 2)).alias("month_to_date_net"),
+                       *[f"rebuilt_{name}" for name in names], matches.alias("matches"))
+
+
 STORE_DAILY_REVENUE_BODY = """
 , daily AS (
   SELECT f.store_id, f.sale_date, CAST(SUM(f.net_amount) AS DECIMAL(28,2)) AS net_revenue,

@@ -227,6 +227,13 @@ def fact_sales_merge(spark: SparkSession, data_dir: str, workdir: str | None = N
     return merge_deliveries(spark, Tables(spark, data_dir).receipt_lines, work, days_per_pass)
 
 
+def fact_sales_snapshot_daily(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+    """Daily store figures of the incrementally merged lines beside those of a full rebuild, to check the merge."""
+    w = build(spark, data_dir, customers=False)
+    merged = wh.priced_lines(fact_sales_merge(spark, data_dir, workdir), w.dim_store, w.dim_product, None)
+    return wh.daily_comparison(wh.fact_rows(merged), w.facts)
+
+
 def nightly_load(spark: SparkSession, data_dir: str, database: str | None = None,
                  base_dir: str | None = None) -> DataFrame:
     """The warehouse's nightly run; returns one row per written table with its row count.

@@ -6,6 +6,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from metricforge.operators import line_merge as merge
+from metricforge.operators import warehouse as wh
 from metricforge.plans import warehouse as dw
 from metricforge.sources.files import RAW_SCHEMAS, Tables
 from tests.conftest import odd_dir, sf_dir
@@ -76,3 +77,14 @@ def test_moved_only_line_appears_once_and_each_day_has_its_own_counts(spark, scr
         assert sorted((r.line_id, r.quantity) for r in out.collect()) == [(1, decimal.Decimal("4.00")), (2, decimal.Decimal("3.00"))]
         log = spark.read.parquet(f"{work}/applied").collect()
         assert {r.batch_date: (r.inserted, r.updated) for r in log} == expected
+
+
+def test_merged_lines_match_a_rebuild_day_by_day(spark, scratch_dir):
+    d = sf_dir("0.001")
+    out = dw.fact_sales_snapshot_daily(spark, d, scratch_dir)
+    facts = dw.build(spark, d, customers=False).facts
+    total = facts.agg(F.sum("net_amount")).first()[0]
+    assert out.agg(F.bool_and("matches"), F.sum("net_revenue"), F.sum("rebuilt_net_revenue")).first()[:] == (True, total, total)
+    lost = facts.orderBy("sales_id").first()
+    differing = wh.daily_comparison(facts.filter(F.col("sales_id") != lost.sales_id), facts).filter("NOT matches").collect()
+    assert [(r.store_id, r.sale_date, r.rebuilt_lines - r.lines) for r in differing] == [(lost.store_id, lost.sale_date, 1)]

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from metricforge.operators import ecommerce as ec
 from metricforge.operators import warehouse as wh
 from metricforge.plans import customers, hr, warehouse
 from metricforge.sources.catalog import create_table_if_missing
@@ -47,3 +48,24 @@ def test_tables_can_be_written_again_after_their_catalog_entries_are_lost(spark)
     again = customers.segment_profile(spark, sf_dir("0.001"), table="rerun_scores").collect()
     assert len(first) == len(again) == 4
     assert sum(r["customers"] for r in again) == spark.table("rerun_scores").count()
+
+
+def test_shop_reports_count_completed_orders_and_repeated_lines_once(spark):
+    may, june = dt.datetime(2024, 5, 31, 23, 59), dt.datetime(2024, 6, 1)
+    orders = spark.createDataFrame(
+        [(1, 7, may, "COMPLETED"), (2, 7, june, "COMPLETED"), (3, 8, june, "CANCELLED"), (4, 8, june, "completed")],
+        "order_id long, customer_id long, order_date timestamp_ntz, status string")
+    money = "decimal(18,2)"
+    items = spark.createDataFrame(
+        [(1, 10, Decimal("2.00"), Decimal("5.00"))] * 2 + [(1, 11, Decimal("1.00"), Decimal("3.50")), (2, 10, Decimal("0.50"), Decimal("4.00")),
+         (3, 11, Decimal("9.00"), Decimal("9.00")), (4, 11, Decimal("1.00"), Decimal("9.00"))],
+        f"order_id long, product_id long, quantity {money}, unit_price {money}")
+    products = spark.createDataFrame([(10, "tea", None, Decimal("2.50")), (11, "cup", "home", Decimal("10.00"))],
+                                     f"product_id long, product_name string, category string, current_stock {money}")
+    customers = spark.createDataFrame([(7, "Ada"), (8, "Bo")], "customer_id long, full_name string")
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    assert rows(ec.monthly_revenue(orders, items)) == [(dt.datetime(2024, 5, 1), Decimal("13.5000")), (dt.datetime(2024, 6, 1), Decimal("2.0000"))]
+    assert rows(ec.top_products(items, products, orders)) == [(10, "tea", Decimal("12.0000")), (11, "cup", Decimal("3.5000"))]
+    assert rows(ec.customer_ltv(customers, orders, items)) == [(7, "Ada", 2, Decimal("15.5000"))]
+    # stock risk counts every order's lines: 2.5 of tea are not above the stock, 11 cups are
+    assert rows(ec.stock_risk(products, items)) == [(11, "cup", "home", Decimal("10.00"), Decimal("11.00"))]
