@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from metricforge.llm import near_copies, packing
+from metricforge.llm import near_copies, packing, search
 from metricforge.llm.near_copies import find_near_copies
 from metricforge.llm.packing import best_fit, fewest_sequences, pack_documents, pack_pieces
 from metricforge.llm.search import top_documents
@@ -94,8 +95,11 @@ def test_token_files(spark, scratch_dir):
         ]
 
 
-def test_search_is_exact(spark):
+@pytest.mark.parametrize("first_wave", [10**6, 20])
+def test_search_is_exact(spark, monkeypatch, first_wave):
+    monkeypatch.setattr(search, "FIRST_WAVE_DOCS", first_wave)  # all documents at once, or in several waves
     docs = [(i, prose(i, 30 + i % 50, 300)) for i in range(700)] + ODD
+    docs += [(i, docs[2][1]) for i in range(2000, 2040)]  # more copies of a query's text than results
     queries = [(1, docs[1][1]), (2, docs[2][1]), (3, ""), (4, None)]
     rows = top_documents(table(spark, docs), table(spark, queries, "query long, text string"), k=5, n_terms=10**6).collect()
     bags = [(d, Counter(words(t))) for d, t in docs if d is not None]
