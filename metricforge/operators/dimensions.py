@@ -11,7 +11,8 @@ Two ways to maintain it are offered and give the same rows:
 * ``apply_scd2_batch`` applies one staged batch to an existing dimension, as a nightly load
   does: staged rows with no current version or with a null-safe difference in a tracked
   column close the current version (ending the day before the batch) and open a new one.
-  It returns the next snapshot; the caller writes it to a new location.
+  It returns the next snapshot; the caller writes it to a new location. ``apply_scd2_batches``
+  does the same for all pending batches in one pass and reports what each of them changed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricforge.functions.numbering import global_sequence
+from metricforge.functions.numbering import global_sequence, materialize
 from metricforge.functions.rows import drop_exact_repeats, newest_per_key
 
 PRODUCT_TRACKED = ["product_name", "category", "brand", "standard_cost", "list_price"]
@@ -213,6 +214,102 @@ def apply_scd2_batch(dim: DataFrame, batch: DataFrame, batch_date: dt.date, key:
     return kept.unionByName(opened)
 
 
+def dimension_as_of(dim: DataFrame, day: dt.date) -> DataFrame:
+    """The type-2 dimension as it was after the batch of ``day``: later versions gone, those they closed open again."""
+    is_open = F.col("valid_to").isNull() | (F.col("valid_to") >= F.lit(day))
+    return (dim.filter(F.col("valid_from") <= F.lit(day))
+            .withColumn("is_current", is_open)
+            .withColumn("valid_to", F.when(~is_open, F.col("valid_to"))))
+
+
+def apply_scd2_batches(dim: DataFrame, staging: DataFrame, key: str, tracked: list[str], sk: str,
+                       ts: str = "extracted_at") -> tuple[DataFrame, DataFrame]:
+    """Apply all batches of ``staging``, each later than any applied before, to a type-2 dimension.
+
+    Returns the next snapshot and, per batch date, the keys received, new, changed and unchanged
+    and the current and closed versions after it. Rows and surrogate keys are those of applying one
+    batch after the other: each staged row is compared with its key's previous one, the first with the
+    stored current version.
+    """
+    staged = newest_per_key(staging.withColumn("batch_date", F.to_date(ts)), [key, "batch_date"], [ts] + tracked, keep=[])
+    current = dim.filter("is_current").select(sk, key, F.col("valid_from").alias("batch_date"), *tracked)
+    # One row per key and calendar day, as in staged_changes.
+    w = Window.partitionBy(key).orderBy("batch_date")
+    rows = staged.select(F.lit(None).cast("bigint").alias(sk), key, "batch_date", *tracked).unionByName(current)
+    rows = rows.select("*", F.lag("batch_date").over(w).alias("_before"), *[F.lag(c).over(w).alias("_p_" + c) for c in tracked])
+    step = (F.when(F.col(sk).isNotNull(), "STORED").when(F.col("_before").isNull(), "NEW")
+            .when(_differs(tracked, "_p_"), "CHANGED").otherwise("UNCHANGED"))
+    steps = materialize(rows.select(sk, key, "batch_date", *tracked, step.alias("step")))
+
+    ends = F.date_sub(F.lead("batch_date").over(w), 1)
+    versions = (steps.filter("step <> 'UNCHANGED'").withColumn("valid_to", ends)
+                .withColumn("is_current", F.col("valid_to").isNull()).withColumnRenamed("batch_date", "valid_from"))
+    before = dim.agg(F.max(sk).alias("top"), F.count_if("is_current").alias("current"), F.count_if(~F.col("is_current")).alias("closed")).first()
+    opened = global_sequence(versions.filter(F.col(sk).isNull()).drop(sk), [F.col("valid_from").asc(), F.col(key).asc()],
+                             name=sk, start=(before["top"] or 0) + 1)
+    columns = [sk, key, *tracked, "is_current", "valid_from", "valid_to"]
+    after = (dim.filter(~F.col("is_current")).select(columns)
+             .unionByName(versions.filter(F.col(sk).isNotNull()).select(columns)).unionByName(opened.select(columns)))
+
+    counted = steps.filter("step <> 'STORED'").groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("keys_received"),
+        *[F.count_if(F.col("step") == s).alias(f"{s.lower()}_keys") for s in ("NEW", "CHANGED", "UNCHANGED")])
+    so_far = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    log = counted.select("*", (F.sum("new_keys").over(so_far) + before["current"]).alias("current_rows"),
+                         (F.sum("changed_keys").over(so_far) + before["closed"]).alias("closed_rows"))
+    return after, log
+
+
+DIMENSION_LOAD_SQL = """
+WITH v AS (SELECT 'product' AS dimension, product_id AS id, valid_from FROM (""" + SCD2_PRODUCT_SQL + """)
+           UNION ALL SELECT 'customer', customer_id, valid_from FROM (""" + SCD2_CUSTOMER_SQL + """)),
+f AS (SELECT *, valid_from = MIN(valid_from) OVER (PARTITION BY dimension, id) AS is_first FROM v),
+n AS (SELECT dimension, valid_from AS batch_date, COUNT(*) FILTER (is_first) AS new_keys,
+             COUNT(*) FILTER (NOT is_first) AS changed_keys FROM f GROUP BY 1, 2),
+r AS (SELECT 'product' AS dimension, CAST(extracted_at AS DATE) AS batch_date, COUNT(DISTINCT product_id) AS keys_received
+      FROM product_feed GROUP BY 1, 2
+      UNION ALL SELECT 'customer', CAST(extracted_at AS DATE), COUNT(DISTINCT customer_id) FROM customer_feed GROUP BY 1, 2),
+j AS (SELECT dimension, batch_date, keys_received, COALESCE(new_keys, 0) AS new_keys, COALESCE(changed_keys, 0) AS changed_keys
+      FROM r LEFT JOIN n USING (dimension, batch_date))
+SELECT *, keys_received - new_keys - changed_keys AS unchanged_keys,
+       CAST(SUM(new_keys) OVER w AS BIGINT) AS current_rows, CAST(SUM(changed_keys) OVER w AS BIGINT) AS closed_rows
+FROM j WINDOW w AS (PARTITION BY dimension ORDER BY batch_date)
+"""
+
+
+def upsert_customer_batches(master: DataFrame | None, customer_feed: DataFrame) -> DataFrame:
+    """Type-1 customer master after all batches of ``customer_feed``, each later than any in ``master``.
+
+    A known customer takes the values of its newest staged row and keeps its key; new customers get the
+    next keys by first batch, then by id. Customers that the feed does not name stay as they are.
+    """
+    batch = F.to_date("extracted_at")
+    newest = F.max(F.struct("extracted_at", *CUSTOMER_TRACKED))
+    staged = (customer_feed.groupBy("customer_id")
+              .agg(newest.alias("_n"), F.min(batch).alias("first_batch"), F.max(batch).alias("last_batch"))
+              .select("customer_id", *[F.col(f"_n.{c}").alias(c) for c in CUSTOMER_TRACKED], "first_batch", "last_batch"))
+    columns = ["customer_sk", *staged.columns]
+    order = [F.col("first_batch").asc(), F.col("customer_id").asc()]
+    if master is None:
+        return global_sequence(staged, order, name="customer_sk").select(columns)
+    known = master.select("customer_sk", "customer_id", F.col("first_batch").alias("_first"))
+    updated = staged.join(known, "customer_id").withColumn("first_batch", F.col("_first")).select(columns)
+    top = master.agg(F.max("customer_sk")).first()[0] or 0
+    added = global_sequence(staged.join(known, "customer_id", "left_anti"), order, name="customer_sk", start=top + 1)
+    return (master.join(staged.select("customer_id"), "customer_id", "left_anti").select(columns)
+            .unionByName(updated).unionByName(added.select(columns)))
+
+
+UPSERT_CUSTOMERS_SQL = """
+WITH k AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC,
+             customer_name DESC NULLS LAST, segment DESC NULLS LAST, region DESC NULLS LAST) AS rn,
+           CAST(MIN(extracted_at) OVER (PARTITION BY customer_id) AS DATE) AS first_batch FROM customer_feed)
+SELECT row_number() OVER (ORDER BY first_batch, customer_id) AS customer_sk, customer_id, customer_name, segment, region,
+       first_batch, CAST(extracted_at AS DATE) AS last_batch
+FROM k WHERE rn = 1
+"""
+
+
 def empty_dimension(spark, staging: DataFrame, key: str, tracked: list[str], sk: str) -> DataFrame:
     """An empty type-2 dimension with the column types of ``staging``."""
     return staging.select(F.lit(None).cast("bigint").alias(sk), key, *tracked,

@@ -73,6 +73,66 @@ def _store(spark: SparkSession, db: str, name: str, df: DataFrame, base_dir: str
     return catalog.replace_table(df, f"{db}.{name}", base_dir)
 
 
+#: Business key, tracked columns and surrogate key of the dimensions fed by nightly extracts.
+HISTORY = {
+    "product": ("product_id", dims.PRODUCT_TRACKED, "product_sk"),
+    "customer": ("customer_id", dims.CUSTOMER_TRACKED, "customer_sk"),
+}
+
+
+def _after(feed: DataFrame, day: dt.date | None) -> DataFrame:
+    """The rows of ``feed`` extracted after ``day``; all of them when it is None."""
+    if day is None:
+        return feed
+    start = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+    return feed.filter(F.col("extracted_at") >= F.lit(start).cast("timestamp_ntz"))
+
+
+def load_dimension(spark: SparkSession, db: str, name: str, feed: DataFrame, base_dir: str | None = None) -> DataFrame:
+    """Apply the batches of ``feed`` that ``dimension_load_log`` does not list yet to the stored ``dim_<name>``.
+
+    The dimension is switched to its next snapshot first and the log last. A run that stops in between
+    is made good by the next one, which takes the dimension back to the last logged batch.
+    """
+    key, tracked, sk = HISTORY[name]
+    table, log = f"{db}.dim_{name}", f"{db}.dimension_load_log"
+    logged = spark.table(log) if spark.catalog.tableExists(log) else None
+    last = None
+    if logged is not None and spark.catalog.tableExists(table):
+        last = logged.filter(F.col("dimension") == name).agg(F.max("batch_date")).first()[0]
+    pending = _after(feed, last)
+    if last is not None and pending.isEmpty():
+        return spark.table(table)
+    dim = dims.empty_dimension(spark, feed, key, tracked, sk) if last is None else dims.dimension_as_of(spark.table(table), last)
+    dim, changes = dims.apply_scd2_batches(dim, pending, key, tracked, sk)
+    stored = _store(spark, db, f"dim_{name}", dim, base_dir)
+    changes = changes.select(F.lit(name).alias("dimension"), "*")
+    if logged is not None:
+        changes = changes.unionByName(logged if last is not None else logged.filter(F.col("dimension") != name))
+    _store(spark, db, "dimension_load_log", changes.coalesce(1), base_dir)  # one row per dimension and day
+    return stored
+
+
+def dimension_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Bring the stored product and customer dimensions up to date; returns what each batch changed."""
+    db, t = database or default_database(data_dir), Tables(spark, data_dir)
+    load_dimension(spark, db, "product", t.product_feed)
+    load_dimension(spark, db, "customer", t.customer_feed)
+    return spark.table(f"{db}.dimension_load_log")
+
+
+def upsert_customers(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Upsert the customer extracts not applied yet into the stored ``customer_master``, and return it."""
+    db, feed = database or default_database(data_dir), Tables(spark, data_dir).customer_feed
+    name = f"{db}.customer_master"
+    master = spark.table(name) if spark.catalog.tableExists(name) else None
+    last = None if master is None else master.agg(F.max("last_batch")).first()[0]
+    pending = _after(feed, last)
+    if master is not None and pending.isEmpty():
+        return master
+    return _store(spark, db, "customer_master", dims.upsert_customer_batches(master, pending))
+
+
 def store_dimension(spark: SparkSession, db: str, stores: DataFrame, base_dir: str | None = None) -> DataFrame:
     """Upsert ``stores`` into the stored store dimension: known stores keep their keys, new ones get higher keys."""
     dim = dims.dim_store(stores)
@@ -240,7 +300,8 @@ def nightly_load(spark: SparkSession, data_dir: str, database: str | None = None
 
     Writes, as new versions of the tables of ``database`` (switched one at a time, each in a
     single catalog step): the ODS images of the product and customer extracts and of the
-    receipt lines (latest delivery per line), the type-2 product and customer dimensions,
+    receipt lines (latest delivery per line), the type-2 product and customer dimensions
+    (only batches not applied yet are added to their history),
     the store and date dimensions, the sales fact with surrogate keys, and the lines that
     could not be priced with their reason. Dimensions are written first and the fact is
     priced from the written copies, so every step reads stored data rather than recomputing
@@ -257,8 +318,8 @@ def nightly_load(spark: SparkSession, data_dir: str, database: str | None = None
     store("ods_product", dims.latest_per_key(t.product_feed))
     store("ods_customer", dims.latest_per_key(t.customer_feed, "customer_id", dims.CUSTOMER_TRACKED))
     lines = store("ods_receipt_line", wh.latest_deliveries(t.receipt_lines))
-    dim_product = store("dim_product", dims.scd2_product(t.product_feed))
-    dim_customer = store("dim_customer", dims.scd2_customer(t.customer_feed))
+    dim_product = written["dim_product"] = load_dimension(spark, db, "product", t.product_feed, base_dir)
+    dim_customer = written["dim_customer"] = load_dimension(spark, db, "customer", t.customer_feed, base_dir)
     dim_store = written["dim_store"] = store_dimension(spark, db, t.stores, base_dir)
     store("dim_date", dims.dim_date(lines))
     priced = wh.priced_lines(lines, dim_store, dim_product, dim_customer)

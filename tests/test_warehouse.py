@@ -7,6 +7,7 @@ from metricforge.functions.numbering import materialize
 from metricforge.operators import dimensions as dims
 from metricforge.operators import warehouse as wh
 from metricforge.plans import warehouse as jobs
+from metricforge.sources import catalog
 from metricforge.sources.files import Tables
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same
@@ -31,6 +32,8 @@ CASES = [
     (jobs.receipt_audit, wh.RECEIPT_AUDIT_SQL, None, False),
     (jobs.store_daily_revenue, wh.STORE_DAILY_REVENUE_SQL, None, True),
     (jobs.load_reconciliation, wh.LOAD_RECONCILIATION_SQL, None, False),
+    (jobs.dimension_load, dims.DIMENSION_LOAD_SQL, None, False),
+    (jobs.upsert_customers, dims.UPSERT_CUSTOMERS_SQL, None, False),
 ]
 
 
@@ -90,6 +93,29 @@ def test_batches_applied_one_by_one_give_the_full_history(spark):
     assert sorted(map(str, dim.collect())) == sorted(map(str, full.collect()))
 
 
+def test_batches_loaded_in_several_runs_give_the_full_history(spark):
+    d, db = sf_dir("0.001"), "dw_steps_test"
+    feed = Tables(spark, d).customer_feed
+    rows = lambda df: sorted(map(str, df.collect()))
+    full, master = rows(dims.scd2_customer(feed)), None
+    days = [r[0] for r in feed.select(F.to_date("extracted_at")).distinct().orderBy(1).collect()]
+    first, second = days[len(days) // 3], days[len(days) // 2]
+    upto = lambda day: feed.filter(F.to_date("extracted_at") <= F.lit(day))
+    jobs.load_dimension(spark, db, "customer", upto(first))
+    logged = materialize(spark.table(f"{db}.dimension_load_log"))
+    jobs.load_dimension(spark, db, "customer", upto(second))
+    catalog.replace_table(logged, f"{db}.dimension_load_log")  # as if that run had stopped before its log was written
+    assert rows(jobs.load_dimension(spark, db, "customer", feed)) == full
+    log = rows(spark.table(f"{db}.dimension_load_log"))
+    assert len(log) == len(days)
+    assert rows(jobs.load_dimension(spark, db, "customer", feed)) == full  # nothing is pending any more
+    assert rows(spark.table(f"{db}.dimension_load_log")) == log
+
+    for part in (upto(first), feed.filter(F.to_date("extracted_at") > F.lit(first))):
+        master = materialize(dims.upsert_customer_batches(master, part))
+    assert rows(master) == rows(dims.upsert_customer_batches(None, feed))
+
+
 def test_one_current_version_per_key(spark):
     dim = jobs.scd2_product(spark, sf_dir("0.01"))
     per_key = dim.groupBy("product_id").agg(F.count_if("is_current").alias("n"))
