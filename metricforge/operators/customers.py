@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -248,16 +248,26 @@ def churn_scores(prepared: DataFrame, split: DataFrame, trees: int = 300, depth:
     predicted``. Training rows are scored in-sample, as the exported table expects.
     """
     data = prepared.join(split.select("customer_id", "is_test"), "customer_id")
-    weights = class_weights(split).select("churn_label", "weight")
+    model = fit_churn_model(data, trees, depth, seed, features)
+    return score_churn(model, data, "is_test"), model
+
+
+def fit_churn_model(data: DataFrame, trees: int = 300, depth: int = 8, seed: int = 42,
+                    features: list[str] = MODEL_FEATURES) -> PipelineModel:
+    """A random forest trained on the rows of ``data`` that are not ``is_test``, both classes weighing the same."""
+    weights = class_weights(data).select("churn_label", "weight")
     train = data.filter(~F.col("is_test")).join(weights, "churn_label")
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(labelCol="churn_label", featuresCol="features", weightCol="weight",
                                     numTrees=trees, maxDepth=depth, featureSubsetStrategy="2", seed=seed)
-    model = Pipeline(stages=[assembler, forest]).fit(materialize(train))
-    scored = model.transform(data)
+    return Pipeline(stages=[assembler, forest]).fit(materialize(train))
+
+
+def score_churn(model: PipelineModel, data: DataFrame, *keep: str) -> DataFrame:
+    """``customer_id, churn_label``, the columns ``keep``, the model's ``churn_proba`` and ``predicted``."""
     proba = vector_to_array("probability")[1]
-    return (scored.select("customer_id", "churn_label", "is_test", proba.alias("churn_proba"))
-            .withColumn("predicted", (F.col("churn_proba") >= 0.5).cast("int")), model)
+    return (model.transform(data).select("customer_id", "churn_label", *keep, proba.alias("churn_proba"))
+            .withColumn("predicted", (F.col("churn_proba") >= 0.5).cast("int")))
 
 
 def stand_in_score(df: DataFrame) -> DataFrame:

@@ -302,6 +302,58 @@ FROM s GROUP BY 1, 2
 """
 
 
+# --------------------------------------------------------------------------- scorecard
+
+def department_scorecard(employees: DataFrame, attendance: DataFrame, trainings: DataFrame,
+                         training_months: int = 12) -> DataFrame:
+    """Headcount, turnover, absenteeism and training coverage per department and attendance month.
+
+    An employee counts as trained in a month when a training was completed in it or in the
+    ``training_months - 1`` months before. Each training month is spread over the months it covers,
+    so that coverage is an equi-join on person and month.
+    """
+    e = prepare_employees(employees).filter(F.col("department").isNotNull())
+    staff = (employment_months(e, attendance_months(attendance), extra=["department"])
+             .select("department", "month", "employee_id").distinct())
+    done = trainings.select("employee_id", month_start_date("completed_on").alias("_done")).dropna().distinct()
+    covered = F.sequence("_done", F.add_months("_done", training_months - 1), F.expr("INTERVAL 1 MONTH"))
+    trained = done.select("employee_id", F.explode(covered).alias("month")).distinct().withColumn("_trained", F.lit(1))
+    heads = (staff.join(trained, ["employee_id", "month"], "left").groupBy("department", "month")
+             .agg(F.count(F.lit(1)).alias("headcount"), F.count("_trained").alias("trained")))
+    leavers = (e.filter(F.col("termination_date").isNotNull())
+               .groupBy("department", month_start_date("termination_date").alias("month"))
+               .agg(F.count_distinct("employee_id").alias("leavers")))
+    hours = (absenteeism(employees, attendance, by_month=True)
+             .select("department", "month", F.col("total_hours_absent").alias("hours_absent"),
+                     F.col("total_hours_worked").alias("hours_worked")))
+    out = (heads.join(leavers, ["department", "month"], "left").join(hours, ["department", "month"], "left")
+           .fillna(0, subset=["leavers", "hours_absent", "hours_worked"]))
+    return out.select("department", "month", "headcount", "leavers", (F.col("leavers") / F.col("headcount")).alias("turnover_rate"),
+                      "hours_absent", "hours_worked", _rate("hours_absent", "hours_worked").alias("absenteeism_rate"),
+                      "trained", (F.col("trained") / F.col("headcount")).alias("training_coverage")).orderBy("month", "department")
+
+
+DEPARTMENT_SCORECARD_SQL = _HEADCOUNT_CTES + """
+, h AS (SELECT department, month, COUNT(DISTINCT employee_id) AS headcount FROM em WHERE department IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT department, CAST(date_trunc('month', termination_date) AS DATE) AS month, COUNT(DISTINCT employee_id) AS leavers
+      FROM e WHERE termination_date IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT DISTINCT employee_id, department FROM employees),
+a AS (SELECT d.department, CAST(date_trunc('month', work_date) AS DATE) AS month,
+             COALESCE(SUM(hours_absent), 0) AS hours_absent, COALESCE(SUM(hours_worked), 0) AS hours_worked
+      FROM (SELECT DISTINCT * FROM attendance) x JOIN d ON d.employee_id = x.employee_id GROUP BY 1, 2),
+t AS (SELECT em.department, em.month, COUNT(DISTINCT em.employee_id) AS trained
+      FROM em JOIN trainings t ON t.employee_id = em.employee_id
+       AND t.completed_on >= em.month - INTERVAL 11 MONTH AND t.completed_on < em.month + INTERVAL 1 MONTH GROUP BY 1, 2),
+j AS (SELECT department, month, headcount, COALESCE(leavers, 0) AS leavers, CAST(COALESCE(hours_absent, 0) AS DOUBLE) AS hours_absent,
+             CAST(COALESCE(hours_worked, 0) AS DOUBLE) AS hours_worked, COALESCE(trained, 0) AS trained
+      FROM h LEFT JOIN l USING (department, month) LEFT JOIN a USING (department, month) LEFT JOIN t USING (department, month))
+SELECT department, month, headcount, leavers, leavers / headcount AS turnover_rate, hours_absent, hours_worked,
+       CASE WHEN hours_worked + hours_absent <> 0 THEN hours_absent / (hours_worked + hours_absent) END AS absenteeism_rate,
+       trained, trained / headcount AS training_coverage
+FROM j ORDER BY month, department
+"""
+
+
 # --------------------------------------------------------------------------- export
 
 def csv_ready(df: DataFrame) -> DataFrame:

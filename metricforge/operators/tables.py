@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -157,6 +158,26 @@ WHERE customer_id IS NOT NULL AND full_name IS NOT NULL AND length(full_name) <=
 """
 
 
+# --------------------------------------------------------------------------- extracts with differing columns
+
+#: Columns of the product table that every extract must have, and the defaults of others.
+PRODUCT_REQUIRED = ["product_id", "product_name", "unit_price"]
+PRODUCT_DEFAULTS = {"current_stock": 0}
+
+
+def declared_columns(extract: DataFrame, schema: StructType, required: list[str], defaults: dict[str, object]) -> DataFrame:
+    """``extract`` with the columns and types of ``schema``, matched by name.
+
+    Omitted columns take their default (NULL without one); values and NULLs of present columns stay.
+    Undeclared columns are dropped. An extract without a required column is refused.
+    """
+    missing = [c for c in required if c not in extract.columns]
+    if missing:
+        raise ValueError(f"extract lacks the required columns {', '.join(missing)}")
+    value = lambda name: F.col(name) if name in extract.columns else F.lit(defaults.get(name))
+    return extract.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 # --------------------------------------------------------------------------- loading
 
 def load_split(df: DataFrame, spec: TableSpec, extra_rules: list[tuple[str, Column]] | None = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,25 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def train_churn_model(spark: SparkSession, data_dir: str, path: str, as_of=None) -> None:
+    """Train the churn model on all customers as of a date and save it under ``path``."""
+    cu.fit_churn_model(_prepared(spark, data_dir, as_of).withColumn("is_test", F.lit(False))).save(path)
+
+
+def rescore_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None, train_as_of="2025-07-05",
+                        score_as_of="2026-01-01", table: str = "churn_rescoring_auc") -> DataFrame:
+    """Score all customers with a churn model saved half a year earlier, and store its ROC AUC on the later period.
+
+    ``model_path`` names a saved model; without it, one is trained as of ``train_as_of`` and saved first.
+    """
+    if model_path is None:
+        model_path = new_output_dir(spark, "churn-model")
+        train_churn_model(spark, data_dir, model_path, train_as_of)
+    scores = materialize(cu.score_churn(PipelineModel.load(model_path), _prepared(spark, data_dir, score_as_of)))
+    replace_table(cu.roc_auc(scores), table)
+    return scores
+
+
 def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = cu.stand_in_score(churn_label(spark, data_dir))
     return scored.withColumn("predicted", (F.col("churn_proba") >= 0.5).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricforge.config import new_output_dir
+from metricforge.functions.numbering import materialize
 from metricforge.operators import hr
 from metricforge.sources.files import Tables
 
@@ -80,6 +81,14 @@ def export_indicators(spark: SparkSession, data_dir: str, prefix: str | None = N
     return out.select("file_name", "rows")
 
 
+def department_scorecard(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The monthly scorecard of every department, also written as a CSV file for BI tools."""
+    t = Tables(spark, data_dir)
+    report = materialize(hr.department_scorecard(t.employees, t.attendance, t.trainings))
+    hr.write_csv(report, path or new_output_dir(spark, "hr-scorecard") + "/department_scorecard.csv")
+    return report.orderBy("month", "department")
+
+
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return hr.absence_spells(t.employees, t.attendance)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEC2 = T.DecimalType(18, 2)
@@ -58,6 +59,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Columns that an input file may lack; they are read as NULL.
+OPTIONAL_COLUMNS = {"employees": {"termination_date"}}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -74,6 +79,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return df
     cols = []
     for field in schema.fields:
+        if field.name not in df.columns and field.name in OPTIONAL_COLUMNS.get(name, ()):
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
         c = df[field.name]
         if df.schema[field.name].dataType != field.dataType:
             c = c.cast(field.dataType)

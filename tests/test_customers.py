@@ -131,3 +131,11 @@ def test_segment_drift_compares_two_dates(spark):
     assert {r.customer_id: r.from_revenue for r in rows} == earlier
     flows = {(r.from_segment, r.to_segment): r.customers for r in spark.table("drift_test").collect()}
     assert flows == Counter((r.from_segment, r.to_segment) for r in rows)
+
+
+def test_saved_model_gives_the_same_scores_again(spark, scratch_dir):
+    path = f"{scratch_dir}/model"
+    jobs.train_churn_model(spark, sf_dir("0.001"), path, "2025-07-05")
+    first, second = (sorted(map(str, jobs.rescore_saved_model(spark, sf_dir("0.001"), path).collect())) for _ in range(2))
+    assert first == second and len(first) == jobs.features(spark, sf_dir("0.001")).count()
+    assert spark.table("churn_rescoring_auc").count() == 1

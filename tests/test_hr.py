@@ -19,6 +19,7 @@ CASES = [
     (jobs.training_coverage, hr.TRAINING_COVERAGE_SQL, True),
     (jobs.tenure_bands, hr.TENURE_BANDS_SQL, False),
     (jobs.absence_spells, hr.ABSENCE_SPELLS_SQL, False),
+    (jobs.department_scorecard, hr.DEPARTMENT_SCORECARD_SQL, True),
 ]
 
 
@@ -29,6 +30,14 @@ def test_matches_sql(spark, job, sql, ordered, sf):
     assert_same(job(spark, d), d, sql, ordered)
 
 
+def test_employees_without_termination_dates_count_as_employed(spark, scratch_dir):
+    source = spark.read.parquet(f"{sf_dir('0.001')}/employees.parquet").drop("termination_date")
+    source.write.parquet(f"{scratch_dir}/employees.parquet")
+    prepared = jobs.prepare_employees(spark, scratch_dir)
+    assert prepared.count() == source.distinct().count()
+    assert prepared.filter("termination_date IS NOT NULL OR bad_termination").count() == 0
+
+
 def test_headcount_edge_cases(spark):
     # Made-up staff: A hired 31 Jan, B left 1 Mar, C left 28 Feb, D has no hire date,
     # E has a termination before the hire, F an unreadable termination text.

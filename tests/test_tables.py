@@ -73,3 +73,15 @@ def test_materialized_table_is_replaced(spark, scratch_dir):
     assert_same(once, d, wh.CHANNEL_MIX_SQL)
     twice = jobs.materialize_channel_mix(spark, d, table="bi_mix_test", base_dir=scratch_dir)
     assert_same(twice, d, wh.CHANNEL_MIX_SQL)
+
+
+def test_product_extracts_with_differing_columns(spark):
+    short = spark.createDataFrame([(1, "tea", "2.5")], "product_id int, product_name string, unit_price string")
+    full = spark.createDataFrame([(None, "x", 3.0, "home", "cup", 2)], "current_stock int, extra string, unit_price double, "
+                                 "category string, product_name string, product_id long")
+    got = jobs.load_product_extracts(spark, [short, full], "mixed_products_test")
+    assert [tuple(map(str, r)) for r in got.orderBy("product_id").collect()] == [
+        ("1", "tea", "None", "2.50", "0.00"), ("2", "cup", "home", "3.00", "None")]
+    with pytest.raises(ValueError, match="unit_price"):
+        jobs.load_product_extracts(spark, [full, short.drop("unit_price")], "mixed_products_test")
+    assert got.count() == 2
