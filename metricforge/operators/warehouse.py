@@ -136,10 +136,26 @@ def fact_rows(priced: DataFrame) -> DataFrame:
 
 
 def stored_fact(facts: DataFrame) -> DataFrame:
-    """The fact table as stored: surrogate keys of the dimensions, no natural keys."""
+    """The fact table as stored: surrogate keys of the dimensions, no natural keys, and the time of loading."""
     return facts.select("sales_id", "date_id", "product_sk", "customer_sk", "store_sk", "order_id",
                         "quantity", "gross_amount", "discount_amount", "net_amount", "cost_amount",
-                        "margin_amount", "margin_percent")
+                        "margin_amount", "margin_percent", F.localtimestamp().alias("created_at"),
+                        F.localtimestamp().alias("updated_at"))
+
+
+def unresolved_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> dict[str, int]:
+    """Per surrogate key column of ``fact``, the lines whose key its dimension lacks.
+
+    NULL counts as lacking, except for ``customer_sk``: anonymous sales have none. Lines are counted
+    per key before the keys are looked up.
+    """
+    out = {}
+    for key, dimension in dimensions.items():
+        used = fact.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+        if key == "customer_sk":
+            used = used.filter(F.col(key).isNotNull())
+        out[key] = used.join(dimension.select(key), key, "left_anti").agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+    return out
 
 
 def fact_sales(facts: DataFrame) -> DataFrame:

@@ -24,6 +24,21 @@ from metricforge.sources import catalog
 from metricforge.sources.files import Tables
 
 
+#: Declared columns of the warehouse's dimensional tables.
+DECLARED = {
+    "dim_date": "date_id int, date date, day int, month int, month_name string, year int",
+    "dim_product": "product_sk bigint, product_id string, product_name string, category string, brand string, "
+                   "standard_cost decimal(18,4), list_price decimal(18,4), is_current boolean, valid_from date, valid_to date",
+    "dim_customer": "customer_sk bigint, customer_id string, customer_name string, segment string, region string, "
+                    "is_current boolean, valid_from date, valid_to date",
+    "dim_store": "store_sk bigint, store_id string, store_name string, channel string, region string",
+    "fact_sales": "sales_id bigint, date_id int, product_sk bigint, customer_sk bigint, store_sk bigint, order_id string, "
+                  "quantity decimal(18,2), gross_amount decimal(18,2), discount_amount decimal(18,2), net_amount decimal(18,2), "
+                  "cost_amount decimal(18,2), margin_amount decimal(18,2), margin_percent decimal(5,2), "
+                  "created_at timestamp_ntz, updated_at timestamp_ntz",
+}
+
+
 @dataclass
 class Warehouse:
     dim_product: DataFrame
@@ -69,7 +84,12 @@ def scd2_customer(spark: SparkSession, data_dir: str, database: str | None = Non
 
 
 def _store(spark: SparkSession, db: str, name: str, df: DataFrame, base_dir: str | None = None) -> DataFrame:
+    """Store ``df`` as the next version of a table, with the declared columns and types if it has any."""
     catalog.ensure_database(spark, db)
+    if name in DECLARED:
+        schema = T.StructType.fromDDL(DECLARED[name])
+        catalog.create_table_if_missing(spark, f"{db}.{name}", schema)
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return catalog.replace_table(df, f"{db}.{name}", base_dir)
 
 
@@ -147,6 +167,26 @@ def store_fact(spark: SparkSession, db: str, priced: DataFrame, base_dir: str |
             _store(spark, db, "fact_sales_quarantine", wh.quarantined_lines(priced), base_dir))
 
 
+def declared_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the dimensional tables and describe every column as read back: type, rows and NULLs.
+
+    Stops with an error when a line of the fact refers to a missing date, product, customer or store.
+    """
+    db = database or default_database(data_dir)
+    nightly_load(spark, data_dir, db)
+    tables = {name: spark.table(f"{db}.{name}") for name in DECLARED}
+    dimensions = {"date_id": "dim_date", "product_sk": "dim_product", "customer_sk": "dim_customer", "store_sk": "dim_store"}
+    lost = wh.unresolved_keys(tables["fact_sales"], {key: tables[name] for key, name in dimensions.items()})
+    if any(lost.values()):
+        raise ValueError(f"lines of the sales fact without their dimension rows: {lost}")
+    rows = []
+    for name, table in tables.items():
+        n = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns]).first()
+        rows += [(name, i, f.name, f.dataType.simpleString(), n["_rows"], n[f.name]) for i, f in enumerate(table.schema.fields, 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, "
+                                       "row_count bigint, null_count bigint")
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.dim_date(Tables(spark, data_dir).receipt_lines)
 

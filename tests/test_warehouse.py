@@ -139,6 +139,25 @@ def test_nightly_load_writes_every_table_and_accounts_for_every_line(spark, scra
     assert again == out
 
 
+def test_declared_tables_have_their_types_and_keep_their_rows(spark):
+    d, db = sf_dir("0.001"), "dw_declared_test"
+    first = jobs.declared_tables(spark, d, db).collect()
+    keys = sorted(map(tuple, spark.table(f"{db}.fact_sales").drop("created_at", "updated_at").collect()), key=str)
+    for name, columns in jobs.DECLARED.items():
+        own = sorted((r.position, r.column_name, r.data_type) for r in first if r.table_name == name)
+        assert ", ".join(f"{column} {kind}" for _, column, kind in own) == columns
+    nulls = {(r.table_name, r.column_name): r.null_count for r in first}
+    assert nulls["fact_sales", "created_at"] == nulls["fact_sales", "store_sk"] == 0 < nulls["fact_sales", "customer_sk"]
+    assert jobs.declared_tables(spark, d, db).collect() == first
+    assert sorted(map(tuple, spark.table(f"{db}.fact_sales").drop("created_at", "updated_at").collect()), key=str) == keys
+
+
+def test_a_fact_without_its_dimension_rows_is_found(spark):
+    fact = spark.createDataFrame([(1, None), (1, 5), (2, 6), (None, 5)], "store_sk long, customer_sk long")
+    dimensions = {"store_sk": spark.createDataFrame([(1,)], "store_sk long"), "customer_sk": spark.createDataFrame([(5,)], "customer_sk long")}
+    assert wh.unresolved_keys(fact, dimensions) == {"store_sk": 2, "customer_sk": 1}
+
+
 def test_upsert_keeps_surrogate_keys_and_extends_the_key_space(spark):
     target = spark.createDataFrame(
         [(1, "SKU-A", "old", 10), (2, "SKU-B", "keep", 20), (5, None, "null key", 30)],
