@@ -101,7 +101,7 @@ def test_search_is_exact(spark, monkeypatch, first_wave):
     docs = [(i, prose(i, 30 + i % 50, 300)) for i in range(700)] + ODD
     docs += [(i, docs[2][1]) for i in range(2000, 2040)]  # more copies of a query's text than results
     queries = [(1, docs[1][1]), (2, docs[2][1]), (3, ""), (4, None)]
-    rows = top_documents(table(spark, docs), table(spark, queries, "query long, text string"), k=5, n_terms=10**6).collect()
+    rows = top_documents(table(spark, docs), table(spark, queries, "query long, text string"), k=5).collect()
     bags = [(d, Counter(words(t))) for d, t in docs if d is not None]
     frequency = Counter(w for _, bag in bags for w in bag)
     mean = sum(b.total() for _, b in bags) / len(bags)
@@ -116,3 +116,11 @@ def test_search_is_exact(spark, monkeypatch, first_wave):
         assert all(abs(s + b) < 1e-6 for (_, _, s), (b, _) in zip(own, best))
     assert {r["query"] for r in rows} == {1, 2}
     assert top_documents(table(spark, []), table(spark, [], "query long, text string")).count() == 0
+
+
+def test_search_uses_all_words_of_a_text(spark):
+    # made-up part numbers, each in one document only, must not hide the words that documents share
+    docs = [(i, " ".join(f"no{i}-{n}" for n in range(40)) + f" valve{i % 4} pump") for i in range(40)]
+    rows = top_documents(table(spark, docs), table(spark, docs[:4], "query long, text string")).collect()
+    found = {q: [r["doc_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query"] == q] for q in range(4)}
+    assert found == {q: list(range(q, 40, 4)) for q in range(4)}
