@@ -10,13 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 #: Kinds in the order in which spans with the same start are listed: pattern, a string that each match contains, base score, context words.
-#: Groups repeat possessively, which matches the same and needs no stack for very long matches.
+#: Groups repeat possessively, which needs no stack for very long matches. For bank accounts that takes in what follows
+#: the number, so the pattern only proposes where one begins, and `_account` finds its end.
 KINDS = {
     "email": (r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact|write"),
     "ip": (r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", 0.6, "ip|host|server|address"),
     "card": (r"[0-9](?:[\x20-]?[0-9])++", "", 0.7, "card|visa|credit|payment|karte|carte|tarjeta"),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.7, "phone|call|tel|mobile|fax"),
-    "iban": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", 0.8, "iban|bank|account|konto|compte|cuenta"),
+    "iban": (r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+[A-Za-z0-9]?))[A-Z]{2}", "", 0.8, "iban|bank|account|konto|compte|cuenta"),
+}
+#: Countries by the length of their bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
 }
 #: Code points before a span in which context words raise its score by CONTEXT_BONUS.
 CONTEXT_CHARS, CONTEXT_BONUS = 40, 0.1
@@ -49,6 +57,19 @@ def _mod97(text: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), step) == 1
 
 
+def _account(text: Column) -> Column:
+    """The bank account number with which `text` begins, or an empty string.
+
+    It ends where a word does and its checksum is right: at the length of its country if possible, or else
+    at the greatest length.
+    """
+    start = lambda countries, n: rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}"
+    usual = "|".join(start(countries, n) for n, countries in ACCOUNT_LENGTHS.items())
+    patterns = [usual, *(start("[A-Z]{2}", n) for n in range(34, 14, -1))]
+    ends = F.array(*[F.regexp_extract(text, rf"^(?:{p})(?![A-Za-z0-9])", 0) for p in patterns])
+    return F.coalesce(F.get(F.filter(ends, lambda x: (x != "") & _mod97(x)), F.lit(0)), F.lit(""))
+
+
 def _confirmed(kind: str, text: Column) -> Column:
     if kind == "email":
         return F.lit(True)
@@ -56,7 +77,7 @@ def _confirmed(kind: str, text: Column) -> Column:
         parts = F.transform(F.split(text, r"\."), lambda p: F.regexp_replace(p, "^0+", ""))
         return F.forall(parts, lambda p: (F.length(p) < 3) | ((F.length(p) == 3) & (p <= "255")))
     if kind == "iban":
-        return F.length(F.replace(text, F.lit(" "), F.lit(""))).between(15, 34) & _mod97(text)
+        return text != ""
     digits = _digits(text)
     if kind == "phone":
         return F.length(digits).between(10, 15)
@@ -66,7 +87,10 @@ def _confirmed(kind: str, text: Column) -> Column:
 def _spans(kind: str, text: Column) -> Column:
     """Confirmed spans of one kind: what lies between the matches gives their positions."""
     pattern, needed, base, context = KINDS[kind]
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    account = kind == "iban"
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(account)))
+    if account:
+        hits = F.transform(hits, _account)
     gaps = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,kind_no:int,end:int,kind:string,match:string,score:double>>")
     lengths = F.zip_with(gaps, hits, lambda g, h: F.struct(F.length(g).alias("gap"), h.alias("hit")))
@@ -80,8 +104,12 @@ def _spans(kind: str, text: Column) -> Column:
             start.alias("start"), F.lit(list(KINDS).index(kind)).alias("kind_no"), end.alias("end"),
             F.lit(kind).alias("kind"), x["hit"].alias("match"), (F.lit(base) + bonus).alias("score"),
         )
-        kept = F.when(_confirmed(kind, x["hit"]), F.array_append(done["spans"], span)).otherwise(done["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+        right = _confirmed(kind, x["hit"])
+        if account:  # another may seem to begin within a number
+            right &= start >= F.coalesce(F.get(done["spans"], F.size(done["spans"]) - 1)["end"], F.lit(0))
+        kept = F.when(right, F.array_append(done["spans"], span)).otherwise(done["spans"])
+        # of an account, the pattern itself matches only the country
+        return F.struct((start + 2 if account else end).alias("at"), kept.alias("spans"))
 
     found = F.aggregate(
         F.filter(lengths, lambda x: x["hit"].isNotNull()),

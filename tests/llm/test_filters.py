@@ -47,6 +47,18 @@ def test_personal_data(spark):
             assert row["text"][span["start"] : span["end"]] == span["match"]
 
 
+@pytest.mark.parametrize("number", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"])
+def test_bank_accounts_end_where_the_number_does(spark, number):
+    # well-known sample numbers in made-up sentences
+    after = ["", " Bitte zahlen", " 2 days", " BIC COBADEFF", " BIC COBADEFFXXX 2027", " GB82WEST12345698765432", ", please", " EUR 100"]
+    texts = [(i, f"AB12 IBAN {number}{a}") for i, a in enumerate(after)] + [(50, f"{number}x"), (51, f"x{number}"), (52, number[:-1] + "7")]
+    rows = find_personal_data(table(spark, texts)).collect()
+    found = {r["doc_id"]: [s["match"] for s in r["personal_data"] if s["kind"] == "iban"] for r in rows}
+    assert found == {i: [number] + ["GB82WEST12345698765432"] * (i == 5) for i in range(len(after))} | {50: [], 51: [], 52: []}
+    for row in rows:
+        assert all(row["text"][s["start"] : s["end"]] == s["match"] for s in row["personal_data"])
+
+
 def test_redaction_leaves_the_rest(spark):
     rows = redact(table(spark, [(1, PERSONAL), *ODD])).collect()
     assert rows[0]["text"] == (
