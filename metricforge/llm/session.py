@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import metricforge
-from metricforge.config import shared_dir
+from metricforge.config import new_output_dir, shared_dir
 
 PACKAGE = "metricforge-tasks.zip"
 
@@ -27,3 +27,16 @@ def saved(df: DataFrame) -> DataFrame:
     """`df` computed once and kept in the shared checkpoint folder, where a lost executor does not matter."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """`df` as a Parquet table in a new shared folder, and that folder; later reads take only the columns they need."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `written` made earlier in this run and that nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
