@@ -260,6 +260,20 @@ def apply_scd2_batches(dim: DataFrame, staging: DataFrame, key: str, tracked: li
     return after, log
 
 
+def keep_keys(dim: DataFrame, stored: DataFrame, key: str, sk: str) -> DataFrame:
+    """``dim`` with the surrogate keys that its versions have in ``stored``; other versions get keys above all of those.
+
+    A version is the same if it has the same business key and starts on the same day.
+    """
+    known = stored.select(key, "valid_from", F.col(sk).alias("_stored"))
+    found = materialize(dim.join(known, [key, "valid_from"], "left"))
+    top = stored.agg(F.max(sk)).first()[0] or 0
+    opened = global_sequence(found.filter(F.col("_stored").isNull()).drop(sk, "_stored"),
+                             [F.col("valid_from").asc(), F.col(key).asc()], name=sk, start=top + 1)
+    kept = found.filter(F.col("_stored").isNotNull()).withColumn(sk, F.col("_stored"))
+    return kept.select(dim.columns).unionByName(opened.select(dim.columns))
+
+
 DIMENSION_LOAD_SQL = """
 WITH v AS (SELECT 'product' AS dimension, product_id AS id, valid_from FROM (""" + SCD2_PRODUCT_SQL + """)
            UNION ALL SELECT 'customer', customer_id, valid_from FROM (""" + SCD2_CUSTOMER_SQL + """)),
@@ -278,26 +292,29 @@ FROM j WINDOW w AS (PARTITION BY dimension ORDER BY batch_date)
 
 
 def upsert_customer_batches(master: DataFrame | None, customer_feed: DataFrame) -> DataFrame:
-    """Type-1 customer master after all batches of ``customer_feed``, each later than any in ``master``.
+    """Type-1 customer master after all batches of ``customer_feed``, whenever they arrive.
 
-    A known customer takes the values of its newest staged row and keeps its key; new customers get the
-    next keys by first batch, then by id. Customers that the feed does not name stay as they are.
+    A known customer takes the values of its newest staged row, unless those in ``master`` are newer, and
+    keeps its key; new customers get the next keys by first batch, then by id. Customers that the feed does
+    not name stay as they are. ``extracted_at`` is the time of the values.
     """
+    values = ["extracted_at", *CUSTOMER_TRACKED]
     batch = F.to_date("extracted_at")
-    newest = F.max(F.struct("extracted_at", *CUSTOMER_TRACKED))
-    staged = (customer_feed.groupBy("customer_id")
-              .agg(newest.alias("_n"), F.min(batch).alias("first_batch"), F.max(batch).alias("last_batch"))
-              .select("customer_id", *[F.col(f"_n.{c}").alias(c) for c in CUSTOMER_TRACKED], "first_batch", "last_batch"))
-    columns = ["customer_sk", *staged.columns]
+    staged = customer_feed.groupBy("customer_id").agg(
+        F.max(F.struct(*values)).alias("newest"), F.min(batch).alias("first_batch"), F.max(batch).alias("last_batch"))
+    columns = ["customer_sk", "customer_id", *CUSTOMER_TRACKED, "first_batch", "last_batch", "extracted_at"]
     order = [F.col("first_batch").asc(), F.col("customer_id").asc()]
     if master is None:
-        return global_sequence(staged, order, name="customer_sk").select(columns)
-    known = master.select("customer_sk", "customer_id", F.col("first_batch").alias("_first"))
-    updated = staged.join(known, "customer_id").withColumn("first_batch", F.col("_first")).select(columns)
+        return global_sequence(staged.select("*", "newest.*"), order, name="customer_sk").select(columns)
+    known = master.select("customer_sk", "customer_id", F.struct(*values).alias("known"),
+                          F.col("first_batch").alias("known_first"), F.col("last_batch").alias("known_last"))
+    both = staged.join(known, "customer_id", "full").select(
+        "customer_sk", "customer_id", F.greatest("newest", "known").alias("newest"),
+        F.least("first_batch", "known_first").alias("first_batch"), F.greatest("last_batch", "known_last").alias("last_batch"))
+    both = materialize(both.select("*", "newest.*"))
     top = master.agg(F.max("customer_sk")).first()[0] or 0
-    added = global_sequence(staged.join(known, "customer_id", "left_anti"), order, name="customer_sk", start=top + 1)
-    return (master.join(staged.select("customer_id"), "customer_id", "left_anti").select(columns)
-            .unionByName(updated).unionByName(added.select(columns)))
+    added = global_sequence(both.filter(F.col("customer_sk").isNull()).drop("customer_sk"), order, name="customer_sk", start=top + 1)
+    return both.filter(F.col("customer_sk").isNotNull()).select(columns).unionByName(added.select(columns))
 
 
 UPSERT_CUSTOMERS_SQL = """

@@ -20,6 +20,7 @@ from metricforge.functions.numbering import materialize
 from metricforge.operators import dimensions as dims
 from metricforge.operators import line_merge as merge
 from metricforge.operators import warehouse as wh
+from metricforge.operators.batches import APPLIED, batches, open_batches, since
 from metricforge.sources import catalog
 from metricforge.sources.files import Tables
 
@@ -100,37 +101,37 @@ HISTORY = {
 }
 
 
-def _after(feed: DataFrame, day: dt.date | None) -> DataFrame:
-    """The rows of ``feed`` extracted after ``day``; all of them when it is None."""
-    if day is None:
-        return feed
-    start = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    return feed.filter(F.col("extracted_at") >= F.lit(start).cast("timestamp_ntz"))
-
-
 def load_dimension(spark: SparkSession, db: str, name: str, feed: DataFrame, base_dir: str | None = None) -> DataFrame:
-    """Apply the batches of ``feed`` that ``dimension_load_log`` does not list yet to the stored ``dim_<name>``.
+    """Apply the batches of ``feed`` that ``dimension_load_log`` does not hold as they are now to the stored ``dim_<name>``.
 
-    The dimension is switched to its next snapshot first and the log last. A run that stops in between
-    is made good by the next one, which takes the dimension back to the last logged batch.
+    If rows arrived for a day already applied, the dimension is taken back to the day before and all
+    batches from then on are applied again; versions that come out as before keep their surrogate keys.
+    The dimension is switched to its next snapshot first and the log last, so a run that stops in between
+    is made good by the next one in the same way.
     """
     key, tracked, sk = HISTORY[name]
     table, log = f"{db}.dim_{name}", f"{db}.dimension_load_log"
     logged = spark.table(log) if spark.catalog.tableExists(log) else None
-    last = None
-    if logged is not None and spark.catalog.tableExists(table):
-        last = logged.filter(F.col("dimension") == name).agg(F.max("batch_date")).first()[0]
-    pending = _after(feed, last)
-    if last is not None and pending.isEmpty():
+    own = logged.filter(F.col("dimension") == name) if logged is not None and spark.catalog.tableExists(table) else None
+    first = open_batches(feed, "extracted_at", own).agg(F.min("batch_date")).first()[0]
+    if first is None and own is not None:
         return spark.table(table)
-    dim = dims.empty_dimension(spark, feed, key, tracked, sk) if last is None else dims.dimension_as_of(spark.table(table), last)
+    if own is None or first is None:
+        stored, dim = None, dims.empty_dimension(spark, feed, key, tracked, sk)
+    else:
+        stored = spark.table(table)
+        dim = dims.dimension_as_of(stored, first - dt.timedelta(days=1))
+    pending = feed if first is None else feed.filter(since("extracted_at", first))
     dim, changes = dims.apply_scd2_batches(dim, pending, key, tracked, sk)
-    stored = _store(spark, db, f"dim_{name}", dim, base_dir)
-    changes = changes.select(F.lit(name).alias("dimension"), "*")
+    if stored is not None and not stored.filter(F.col("valid_from") >= F.lit(first)).isEmpty():
+        dim = dims.keep_keys(dim, stored, key, sk)
+    new = _store(spark, db, f"dim_{name}", dim, base_dir)
+    changes = changes.join(batches(pending, "extracted_at"), "batch_date").select(F.lit(name).alias("dimension"), "*")
     if logged is not None:
-        changes = changes.unionByName(logged if last is not None else logged.filter(F.col("dimension") != name))
+        keep = F.col("dimension") != name
+        changes = changes.unionByName(logged.filter(keep if own is None else keep | (F.col("batch_date") < F.lit(first))))
     _store(spark, db, "dimension_load_log", changes.coalesce(1), base_dir)  # one row per dimension and day
-    return stored
+    return new
 
 
 def dimension_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -138,19 +139,26 @@ def dimension_load(spark: SparkSession, data_dir: str, database: str | None = No
     db, t = database or default_database(data_dir), Tables(spark, data_dir)
     load_dimension(spark, db, "product", t.product_feed)
     load_dimension(spark, db, "customer", t.customer_feed)
-    return spark.table(f"{db}.dimension_load_log")
+    return spark.table(f"{db}.dimension_load_log").drop(*APPLIED)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Upsert the customer extracts not applied yet into the stored ``customer_master``, and return it."""
+    """Upsert the customer extracts not applied yet into the stored ``customer_master``, and return it.
+
+    Days that gained rows since they were applied are upserted again. The master is stored before the log
+    of its batches, and applying a batch twice changes nothing, so a run may stop anywhere.
+    """
     db, feed = database or default_database(data_dir), Tables(spark, data_dir).customer_feed
-    name = f"{db}.customer_master"
+    name, log = f"{db}.customer_master", f"{db}.customer_master_log"
     master = spark.table(name) if spark.catalog.tableExists(name) else None
-    last = None if master is None else master.agg(F.max("last_batch")).first()[0]
-    pending = _after(feed, last)
-    if master is not None and pending.isEmpty():
-        return master
-    return _store(spark, db, "customer_master", dims.upsert_customer_batches(master, pending))
+    logged = spark.table(log) if master is not None and spark.catalog.tableExists(log) else None
+    pending = materialize(open_batches(feed, "extracted_at", logged))  # one row per day
+    if master is None or not pending.isEmpty():
+        rows = feed.join(F.broadcast(pending.select("batch_date")), F.to_date("extracted_at") == F.col("batch_date"), "left_semi")
+        master = _store(spark, db, "customer_master", dims.upsert_customer_batches(master, rows))
+        kept = pending if logged is None else pending.unionByName(logged.join(pending.select("batch_date"), "batch_date", "left_anti"))
+        _store(spark, db, "customer_master_log", kept.coalesce(1))
+    return master.drop("extracted_at")
 
 
 def store_dimension(spark: SparkSession, db: str, stores: DataFrame, base_dir: str | None = None) -> DataFrame:
@@ -272,41 +280,38 @@ def load_reconciliation(spark: SparkSession, data_dir: str, database: str | None
 # One row per applied daily batch, appended after the batch's merge pass.
 APPLIED_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()), T.StructField("inserted", T.LongType()),
-    T.StructField("updated", T.LongType()), T.StructField("applied_at", T.TimestampNTZType())])
+    T.StructField("updated", T.LongType()), T.StructField("rows_applied", T.LongType()),
+    T.StructField("applied_until", T.TimestampNTZType()), T.StructField("applied_at", T.TimestampNTZType())])
 
 
 def merge_deliveries(spark: SparkSession, receipt_lines: DataFrame, workdir: str, days_per_pass: int = 1,
                      max_passes: int | None = None) -> DataFrame:
     """Apply the daily delivery batches of ``receipt_lines`` to the line table under ``workdir``.
 
-    Batches are the calendar dates of ``ingested_at``, applied in ascending order. After each
-    merge pass its dates are appended to the ``applied`` log, so a run that stops (or is
-    stopped after ``max_passes``) resumes at the next unapplied date; a pass re-run after a
-    failure changes nothing. ``days_per_pass`` lets a catch-up run merge several consecutive
-    pending days in one pass, with the same outcome as one day at a time.
+    Batches are the calendar dates of ``ingested_at``, applied in ascending order. After each merge pass
+    its dates are appended to the ``applied`` log with the number of rows and the newest time that the
+    pass saw, so a run that stops (or is stopped after ``max_passes``) resumes where it was, and a day
+    that has gained deliveries since is merged again. A pass that was stopped while it replaced files is
+    completed first. ``days_per_pass`` lets a catch-up run merge several pending days in one pass, with
+    the same outcome as one day at a time.
     """
     base = workdir.rstrip("/")
     target, log = f"{base}/lines", f"{base}/applied"
-    day = F.to_date("ingested_at")
-    pending = receipt_lines.select(day.alias("batch_date")).distinct()
-    if merge.exists(spark, log):
-        last = spark.read.schema(APPLIED_SCHEMA).parquet(log).agg(F.max("batch_date")).first()[0]
-        if last is not None:
-            pending = pending.filter(F.col("batch_date") > F.lit(last))
+    merge.complete_replacement(spark, target)
+    logged = spark.read.schema(APPLIED_SCHEMA).parquet(log) if merge.exists(spark, log) else None
     # At most one row per calendar day: a small, bounded list for the driver to step through.
-    dates = [r[0] for r in pending.orderBy("batch_date").collect()]
+    pending = open_batches(receipt_lines, "ingested_at", logged).orderBy("batch_date").collect()
     passes = 0
-    for i in range(0, len(dates), days_per_pass):
+    for i in range(0, len(pending), days_per_pass):
         if max_passes is not None and passes >= max_passes:
             break
-        chunk = dates[i:i + days_per_pass]
-        lo = dt.datetime.combine(chunk[0], dt.time())
-        hi = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time())
-        batch = receipt_lines.filter((F.col("ingested_at") >= F.lit(lo).cast("timestamp_ntz"))
-                                     & (F.col("ingested_at") < F.lit(hi).cast("timestamp_ntz")))
+        chunk = pending[i:i + days_per_pass]
+        days = [row["batch_date"] for row in chunk]
+        batch = receipt_lines.filter(since("ingested_at", days[0]) & ~since("ingested_at", days[-1] + dt.timedelta(days=1))
+                                     & F.to_date("ingested_at").isin(days))
         counts = merge.merge_batch(spark, batch, target)
-        entry = [(d, *counts.get(d, (0, 0))) for d in chunk]
-        (spark.createDataFrame(entry, "batch_date date, inserted bigint, updated bigint")
+        entry = [(row["batch_date"], *counts.get(row["batch_date"], (0, 0)), *(row[c] for c in APPLIED)) for row in chunk]
+        (spark.createDataFrame(entry, T.StructType(APPLIED_SCHEMA.fields[:-1]))
          .withColumn("applied_at", F.localtimestamp())
          .coalesce(1).write.mode("append").parquet(log))
         passes += 1

@@ -2,7 +2,10 @@
 
 import datetime as dt
 import decimal
+import shutil
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from metricforge.operators import line_merge as merge
@@ -88,3 +91,41 @@ def test_merged_lines_match_a_rebuild_day_by_day(spark, scratch_dir):
     lost = facts.orderBy("sales_id").first()
     differing = wh.daily_comparison(facts.filter(F.col("sales_id") != lost.sales_id), facts).filter("NOT matches").collect()
     assert [(r.store_id, r.sale_date, r.rebuilt_lines - r.lines) for r in differing] == [(lost.store_id, lost.sale_date, 1)]
+
+
+def _receipts(spark, rows):
+    """Made-up deliveries (line, hours after the first of May, quantity)."""
+    t0 = dt.datetime(2024, 5, 1)
+    return spark.createDataFrame([(i, "R1", t0, t0 + dt.timedelta(hours=h), "ST-0002", "SKU-9", None, decimal.Decimal(q), None) for i, h, q in rows],
+                                 RAW_SCHEMAS["receipt_lines"])
+
+
+def test_a_day_merged_half_way_is_merged_again_when_it_is_complete(spark, scratch_dir):
+    rows = [(1, 9, "1.00"), (2, 10, "1.00"), (1, 15, "2.00"), (3, 16, "3.00"), (4, 33, "4.00"), (2, 34, "5.00")]
+    for n in (2, 4, 5, 6, 6):
+        out = dw.merge_deliveries(spark, _receipts(spark, rows[:n]), f"{scratch_dir}/steps")
+    at_once = dw.merge_deliveries(spark, _receipts(spark, rows), f"{scratch_dir}/once")
+    assert sorted(map(str, out.collect())) == sorted(map(str, at_once.collect()))
+    log = spark.read.parquet(f"{scratch_dir}/steps/applied").orderBy("applied_at").collect()
+    assert [(r.inserted, r.updated, r.rows_applied) for r in log] == [(2, 0, 2), (1, 1, 4), (1, 0, 1), (0, 1, 2)]
+
+
+def test_a_run_stopped_while_replacing_partitions_loses_no_line(spark, scratch_dir, monkeypatch):
+    rows = [(1, 9, "1.00"), (2, 10, "1.00"), (3, 33, "3.00")]
+    dw.merge_deliveries(spark, _receipts(spark, rows), scratch_dir)
+    target, later = f"{scratch_dir}/lines", [*rows, (1, 57, "9.00")]
+
+    def stop(spark, copy, target_path):
+        for folder in Path(target_path).glob(f"{merge.PARTITION_COL}=2024-05-01"):  # deleted, and nothing in its place yet
+            shutil.rmtree(folder)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "_replace_partitions", stop)
+        with pytest.raises(KeyboardInterrupt):
+            dw.merge_deliveries(spark, _receipts(spark, later), scratch_dir)
+    assert sorted(r.line_id for r in merge.read_target(spark, target).collect()) == [3]
+    for _ in range(2):
+        out = dw.merge_deliveries(spark, _receipts(spark, later), scratch_dir)
+        assert sorted((r.line_id, str(r.quantity)) for r in out.collect()) == [(1, "9.00"), (2, "1.00"), (3, "3.00")]
+    assert not merge.complete_replacement(spark, target)
