@@ -41,18 +41,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", size: int
 
     @F.arrow_udf("array<struct<start: long, length: long, ids_crc32: long" + (", ids: binary" * with_ids) + ">>")
     def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordTokenizer.of(tokenizer)
-        for column in texts:
-            rows, ends = [], [0]
-            for ids in encoder.encode(column):
-                ids += end
-                for at in range(0, len(ids), 4 * size):
-                    part = ids[at : at + 4 * size]
-                    rows.append((at // 4, len(part) // 4, zlib.crc32(part), part)[: len(names)])
-                ends.append(len(rows))
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-            values = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        with WordTokenizer.of(tokenizer) as encoder:
+            for column in texts:
+                rows, ends = [], [0]
+                for ids in encoder.encode(column):
+                    ids += end
+                    for at in range(0, len(ids), 4 * size):
+                        part = ids[at : at + 4 * size]
+                        rows.append((at // 4, len(part) // 4, zlib.crc32(part), part)[: len(names)])
+                    ends.append(len(rows))
+                columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+                values = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     kept = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids_crc32", "ids", "_pieces")]
     # declared nondeterministic, or Spark would cut each text once more to see whether it has pieces

@@ -78,9 +78,16 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.ids = WordIds(Tokenizer.from_file(path))
 
+    def __enter__(self) -> WordTokenizer:
+        return self
+
+    def __exit__(self, *_) -> None:
+        """Forget the words: a Python process outlives its task, and other work needs the memory."""
+        self.ids.clear()
+
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
-        """One tokenizer for each file and Python process."""
+        """One tokenizer for each file and Python process; a task that uses it in a `with` block leaves no words behind."""
         if path not in _CACHES:
             _CACHES[path] = cls(path)
         return _CACHES[path]
