@@ -1,14 +1,12 @@
 """Sales warehouse jobs over a folder of raw Parquet tables.
 
-Each report job builds the dimensions and the priced fact from the staged extracts and
-receipt lines of the folder, then runs one report over them. ``nightly_load`` writes all
-of them as a new snapshot instead.
+The margin reports read the stored fact of the folder, which is brought up to date first where input
+files have changed. ``nightly_load`` writes all tables of the warehouse as new snapshots.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,24 +18,11 @@ from metricforge.functions.numbering import materialize
 from metricforge.operators import dimensions as dims
 from metricforge.operators import line_merge as merge
 from metricforge.operators import warehouse as wh
-from metricforge.operators.batches import APPLIED, batches, open_batches, since
-from metricforge.sources import catalog
+from metricforge.operators.batches import APPLIED, open_batches, since
+from metricforge.plans.priced_store import priced_store
+from metricforge.plans.warehouse_tables import DECLARED, default_database, load_dimension, store_dimension, store_table
 from metricforge.sources.files import Tables
-
-
-#: Declared columns of the warehouse's dimensional tables.
-DECLARED = {
-    "dim_date": "date_id int, date date, day int, month int, month_name string, year int",
-    "dim_product": "product_sk bigint, product_id string, product_name string, category string, brand string, "
-                   "standard_cost decimal(18,4), list_price decimal(18,4), is_current boolean, valid_from date, valid_to date",
-    "dim_customer": "customer_sk bigint, customer_id string, customer_name string, segment string, region string, "
-                    "is_current boolean, valid_from date, valid_to date",
-    "dim_store": "store_sk bigint, store_id string, store_name string, channel string, region string",
-    "fact_sales": "sales_id bigint, date_id int, product_sk bigint, customer_sk bigint, store_sk bigint, order_id string, "
-                  "quantity decimal(18,2), gross_amount decimal(18,2), discount_amount decimal(18,2), net_amount decimal(18,2), "
-                  "cost_amount decimal(18,2), margin_amount decimal(18,2), margin_percent decimal(5,2), "
-                  "created_at timestamp_ntz, updated_at timestamp_ntz",
-}
+from metricforge.sources.partitions import complete_replacement, exists
 
 
 @dataclass
@@ -67,73 +52,18 @@ def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.product_changes(Tables(spark, data_dir).product_feed)
 
 
-def default_database(data_dir: str) -> str:
-    """The database of an input folder, so that loads of different folders never mix."""
-    return "dw_" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-
-
 def scd2_product(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The type-2 product dimension, stored as a new snapshot of ``dim_product``."""
-    return _store(spark, database or default_database(data_dir), "dim_product",
+    return store_table(spark, database or default_database(data_dir), "dim_product",
                   dims.scd2_product(Tables(spark, data_dir).product_feed))
 
 
 def scd2_customer(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The type-2 customer dimension, stored as a new snapshot of ``dim_customer``."""
-    return _store(spark, database or default_database(data_dir), "dim_customer",
+    return store_table(spark, database or default_database(data_dir), "dim_customer",
                   dims.scd2_customer(Tables(spark, data_dir).customer_feed))
 
 
-def _store(spark: SparkSession, db: str, name: str, df: DataFrame, base_dir: str | None = None) -> DataFrame:
-    """Store ``df`` as the next version of a table, with the declared columns and types if it has any."""
-    catalog.ensure_database(spark, db)
-    if name in DECLARED:
-        schema = T.StructType.fromDDL(DECLARED[name])
-        catalog.create_table_if_missing(spark, f"{db}.{name}", schema)
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return catalog.replace_table(df, f"{db}.{name}", base_dir)
-
-
-#: Business key, tracked columns and surrogate key of the dimensions fed by nightly extracts.
-HISTORY = {
-    "product": ("product_id", dims.PRODUCT_TRACKED, "product_sk"),
-    "customer": ("customer_id", dims.CUSTOMER_TRACKED, "customer_sk"),
-}
-
-
-def load_dimension(spark: SparkSession, db: str, name: str, feed: DataFrame, base_dir: str | None = None) -> DataFrame:
-    """Apply the batches of ``feed`` that ``dimension_load_log`` does not hold as they are now to the stored ``dim_<name>``.
-
-    If rows arrived for a day already applied, the dimension is taken back to the day before and all
-    batches from then on are applied again; versions that come out as before keep their surrogate keys.
-    The dimension is switched to its next snapshot first and the log last, so a run that stops in between
-    is made good by the next one in the same way.
-    """
-    key, tracked, sk = HISTORY[name]
-    table, log = f"{db}.dim_{name}", f"{db}.dimension_load_log"
-    logged = spark.table(log) if spark.catalog.tableExists(log) else None
-    own = logged.filter(F.col("dimension") == name) if logged is not None and spark.catalog.tableExists(table) else None
-    first = open_batches(feed, "extracted_at", own).agg(F.min("batch_date")).first()[0]
-    if first is None and own is not None:
-        return spark.table(table)
-    if own is None or first is None:
-        stored, dim = None, dims.empty_dimension(spark, feed, key, tracked, sk)
-    else:
-        stored = spark.table(table)
-        dim = dims.dimension_as_of(stored, first - dt.timedelta(days=1))
-    pending = feed if first is None else feed.filter(since("extracted_at", first))
-    dim, changes = dims.apply_scd2_batches(dim, pending, key, tracked, sk)
-    if stored is not None and not stored.filter(F.col("valid_from") >= F.lit(first)).isEmpty():
-        dim = dims.keep_keys(dim, stored, key, sk)
-    new = _store(spark, db, f"dim_{name}", dim, base_dir)
-    changes = changes.join(batches(pending, "extracted_at"), "batch_date").select(F.lit(name).alias("dimension"), "*")
-    if logged is not None:
-        keep = F.col("dimension") != name
-        changes = changes.unionByName(logged.filter(keep if own is None else keep | (F.col("batch_date") < F.lit(first))))
-    _store(spark, db, "dimension_load_log", changes.coalesce(1), base_dir)  # one row per dimension and day
-    return new
-
-
 def dimension_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Bring the stored product and customer dimensions up to date; returns what each batch changed."""
     db, t = database or default_database(data_dir), Tables(spark, data_dir)
@@ -155,24 +85,16 @@ def upsert_customers(spark: SparkSession, data_dir: str, database: str | None =
     pending = materialize(open_batches(feed, "extracted_at", logged))  # one row per day
     if master is None or not pending.isEmpty():
         rows = feed.join(F.broadcast(pending.select("batch_date")), F.to_date("extracted_at") == F.col("batch_date"), "left_semi")
-        master = _store(spark, db, "customer_master", dims.upsert_customer_batches(master, rows))
+        master = store_table(spark, db, "customer_master", dims.upsert_customer_batches(master, rows))
         kept = pending if logged is None else pending.unionByName(logged.join(pending.select("batch_date"), "batch_date", "left_anti"))
-        _store(spark, db, "customer_master_log", kept.coalesce(1))
+        store_table(spark, db, "customer_master_log", kept.coalesce(1))
     return master.drop("extracted_at")
 
 
-def store_dimension(spark: SparkSession, db: str, stores: DataFrame, base_dir: str | None = None) -> DataFrame:
-    """Upsert ``stores`` into the stored store dimension: known stores keep their keys, new ones get higher keys."""
-    dim = dims.dim_store(stores)
-    if spark.catalog.tableExists(f"{db}.dim_store"):
-        dim = dims.upsert(spark.table(f"{db}.dim_store"), dim.drop("store_sk"), ["store_id"], "store_sk")
-    return _store(spark, db, "dim_store", dim, base_dir)
-
-
 def store_fact(spark: SparkSession, db: str, priced: DataFrame, base_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Store the sales fact with the dimensions' surrogate keys, and the lines that could not be priced."""
-    return (_store(spark, db, "fact_sales", wh.stored_fact(wh.fact_rows(priced)), base_dir),
-            _store(spark, db, "fact_sales_quarantine", wh.quarantined_lines(priced), base_dir))
+    return (store_table(spark, db, "fact_sales", wh.stored_fact(wh.fact_rows(priced)), base_dir),
+            store_table(spark, db, "fact_sales_quarantine", wh.quarantined_lines(priced), base_dir))
 
 
 def declared_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -215,46 +137,46 @@ def fact_sales(spark: SparkSession, data_dir: str, database: str | None = None)
 
 
 def margin_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir, customers=False)
-    return wh.margin_by_product_month(w.facts, w.dim_product, versions="current")
+    w = priced_store(spark, data_dir)
+    return wh.margin_by_product_month(w.facts(), w.dim_product, versions="current")
 
 
 def margin_by_product_month_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir, customers=False)
-    return wh.margin_by_product_month(w.facts, w.dim_product, versions="all")
+    w = priced_store(spark, data_dir)
+    return wh.margin_by_product_month(w.facts(), w.dim_product, versions="all")
 
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.store_daily_revenue(build(spark, data_dir, customers=False).facts)
+    return wh.store_daily_revenue(priced_store(spark, data_dir).facts())
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir, customers=False)
-    return wh.channel_mix(w.facts, w.dim_store)
+    w = priced_store(spark, data_dir)
+    return wh.channel_mix(w.facts(), w.dim_store)
 
 
 def top_customers_margin_12m(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    w = build(spark, data_dir)
-    return wh.top_customers_margin(w.facts, w.dim_customer, as_of=as_of)
+    w = priced_store(spark, data_dir)
+    return wh.top_customers_margin(w.facts(wh.look_back_start(as_of)), w.dim_customer, as_of=as_of)
 
 
 def margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir, customers=False)
-    return wh.margin_trend(wh.channel_mix(w.facts, w.dim_store))
+    w = priced_store(spark, data_dir)
+    return wh.margin_trend(wh.channel_mix(w.facts(), w.dim_store))
 
 
 def category_brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir, customers=False)
-    return wh.category_brand_rollup(w.facts, w.dim_product)
+    w = priced_store(spark, data_dir)
+    return wh.category_brand_rollup(w.facts(), w.dim_product)
 
 
 def store_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = build(spark, data_dir, customers=False)
-    return wh.store_rank_in_region(w.facts, w.dim_store)
+    w = priced_store(spark, data_dir)
+    return wh.store_rank_in_region(w.facts(), w.dim_store)
 
 
 def customer_margin_deciles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return wh.customer_margin_deciles(build(spark, data_dir).facts, as_of=as_of)
+    return wh.customer_margin_deciles(priced_store(spark, data_dir).facts(wh.look_back_start(as_of)), as_of=as_of)
 
 
 def returns_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +194,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str, database: str | None
     """Account for every delivered row per delivery day; the rows that could not be priced are stored with their reason."""
     t = Tables(spark, data_dir)
     outcomes = materialize(wh.load_outcomes(t.receipt_lines, t.stores, dims.scd2_product(t.product_feed)))
-    _store(spark, database or default_database(data_dir), "receipt_lines_not_loaded",
+    store_table(spark, database or default_database(data_dir), "receipt_lines_not_loaded",
            outcomes.filter(F.col("outcome").startswith("NO_")))
     return wh.load_reconciliation(outcomes)
 
@@ -297,8 +219,8 @@ def merge_deliveries(spark: SparkSession, receipt_lines: DataFrame, workdir: str
     """
     base = workdir.rstrip("/")
     target, log = f"{base}/lines", f"{base}/applied"
-    merge.complete_replacement(spark, target)
-    logged = spark.read.schema(APPLIED_SCHEMA).parquet(log) if merge.exists(spark, log) else None
+    complete_replacement(spark, target, merge.PARTITION_COL, "line_id")
+    logged = spark.read.schema(APPLIED_SCHEMA).parquet(log) if exists(spark, log) else None
     # At most one row per calendar day: a small, bounded list for the driver to step through.
     pending = open_batches(receipt_lines, "ingested_at", logged).orderBy("batch_date").collect()
     passes = 0
@@ -357,7 +279,7 @@ def nightly_load(spark: SparkSession, data_dir: str, database: str | None = None
     written: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        written[name] = _store(spark, db, name, df, base_dir)
+        written[name] = store_table(spark, db, name, df, base_dir)
         return written[name]
 
     store("ods_product", dims.latest_per_key(t.product_feed))

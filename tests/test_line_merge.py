@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from metricforge.operators import line_merge as merge
 from metricforge.operators import warehouse as wh
 from metricforge.plans import warehouse as dw
+from metricforge.sources import partitions
 from metricforge.sources.files import RAW_SCHEMAS, Tables
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_same
@@ -115,17 +116,17 @@ def test_a_run_stopped_while_replacing_partitions_loses_no_line(spark, scratch_d
     dw.merge_deliveries(spark, _receipts(spark, rows), scratch_dir)
     target, later = f"{scratch_dir}/lines", [*rows, (1, 57, "9.00")]
 
-    def stop(spark, copy, target_path):
+    def stop(spark, copy, target_path, *_):
         for folder in Path(target_path).glob(f"{merge.PARTITION_COL}=2024-05-01"):  # deleted, and nothing in its place yet
             shutil.rmtree(folder)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(merge, "_replace_partitions", stop)
+        patch.setattr(partitions, "_copy_over", stop)
         with pytest.raises(KeyboardInterrupt):
             dw.merge_deliveries(spark, _receipts(spark, later), scratch_dir)
     assert sorted(r.line_id for r in merge.read_target(spark, target).collect()) == [3]
     for _ in range(2):
         out = dw.merge_deliveries(spark, _receipts(spark, later), scratch_dir)
         assert sorted((r.line_id, str(r.quantity)) for r in out.collect()) == [(1, "9.00"), (2, "1.00"), (3, "3.00")]
-    assert not merge.complete_replacement(spark, target)
+    assert not partitions.complete_replacement(spark, target, merge.PARTITION_COL, "line_id")
