@@ -11,26 +11,35 @@ from metricforge.llm.decontamination import find_benchmark_items
 from metricforge.llm.near_copies import find_near_copies
 from metricforge.llm.packing import TOKENIZER_FILE, pack_documents
 from metricforge.llm.personal_data import redact
+from metricforge.llm.session import free_name
 from metricforge.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents below the toxicity threshold of a model learned from all labels."""
+    judged = free_name(docs, "toxicity")
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity.score") < THRESHOLD).select(docs.columns)
+    return score_toxicity(docs, model, result=judged).where(F.col(judged)["score"] < THRESHOLD).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once; documents without text all stay."""
-    classes = find_near_copies(docs)
-    copies = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, once; documents without text all stay.
+
+    A document is told by its id and text together: others with the same id stay, and so does one of those
+    without an id. Rows that repeat both are one document.
+    """
+    row = free_name(docs, "row")
+    own = docs.dropDuplicates(["doc_id", "text"]).withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    classes = find_near_copies(own.select(row, "text"), doc_id=row)
+    copies = classes.where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return own.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without any benchmark item."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("benchmark_items") == 0).select(docs.columns)
+    items = free_name(docs, "benchmark_items")
+    found = find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), result=items)
+    return found.where(F.size(items) == 0).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

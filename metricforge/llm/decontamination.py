@@ -127,11 +127,13 @@ def _searcher(shared):
     return search.asNondeterministic()
 
 
-def find_benchmark_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """`docs` with `benchmark_items`: structs (item, similarity, start, words) of the items in each text.
+def find_benchmark_items(
+    docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", result: str = "benchmark_items"
+) -> DataFrame:
+    """`docs` with a column `result`: structs (item, similarity, start, words) of the items in each text.
 
     `items` is a table of texts to look for; NULL and blank ones are in no text, and repeated items are
-    all found. NULL and blank documents hold none. A column called `benchmark_items` is replaced.
+    all found. NULL and blank documents hold none. A column of that name is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -143,7 +145,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, text: str = "text",
         index = spark.sparkContext.broadcast(BenchmarkIndex([r[0] for r in rows], [r[1] for r in rows]))
 
         found.append(_searcher(index)(F.col(text)))
-    return docs.withColumn("benchmark_items", F.concat(*found))
+    return docs.withColumn(result, F.concat(*found))
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

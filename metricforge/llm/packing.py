@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from metricforge.llm.session import saved, ship_package
+from metricforge.llm.session import free_name, saved, ship_package
 from metricforge.llm.tokens import WordTokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -168,9 +168,11 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", size: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
     """`token_pieces` of `docs`, each with its sequence_id and its offset there; sequences have no gaps between pieces."""
-    pieces = token_pieces(docs.drop("sequence_id", "offset", "at"), tokenizer, text, size, with_ids)
-    pieces = saved(pieces.withColumn("at", F.monotonically_increasing_id()))
-    return pieces.join(pack_pieces(pieces.select("at", "length"), size), "at").drop("at")
+    pieces = token_pieces(docs.drop("sequence_id", "offset"), tokenizer, text, size, with_ids)
+    at = free_name(pieces, "at")
+    pieces = saved(pieces.withColumn(at, F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select(F.col(at).alias("at"), "length"), size).withColumnRenamed("at", at)
+    return pieces.join(places, at).drop(at)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

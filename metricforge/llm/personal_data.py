@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from metricforge.llm.session import free_name
+
 #: Kinds in the order in which spans with the same start are listed: pattern, a string that each match contains, base score, context words.
 #: Groups repeat possessively, which needs no stack for very long matches. For bank accounts that takes in what follows
 #: the number, so the pattern only proposes where one begins, and `_account` finds its end.
@@ -121,14 +123,14 @@ def _spans(kind: str, text: Column) -> Column:
     return F.when(likely, found).otherwise(none)
 
 
-def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """`docs` with `personal_data`: all spans as structs (start, kind_no, end, kind, match, score), by start and kind.
+def find_personal_data(docs: DataFrame, text: str = "text", result: str = "personal_data") -> DataFrame:
+    """`docs` with a column `result`: all spans as structs (start, kind_no, end, kind, match, score), by start and kind.
 
     NULL and empty texts have none. Spans of different kinds may overlap. Repeated rows stay; a
-    column called `personal_data` is replaced.
+    column of that name is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn("personal_data", F.sort_array(F.concat(*[_spans(k, body) for k in KINDS])))
+    return docs.withColumn(result, F.sort_array(F.concat(*[_spans(k, body) for k in KINDS])))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -136,7 +138,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping spans become one placeholder, that of the first. NULL texts stay NULL.
     """
-    body = F.col(text)
+    body, spans = F.col(text), free_name(docs, "personal_data")
 
     def step(done: Column, span: Column) -> Column:
         gap = F.substring(body, done["at"] + 1, span["start"] - done["at"])
@@ -148,8 +150,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     rest = lambda d: F.concat(F.array_join(d["out"], ""), F.substring(body, d["at"] + 1, F.length(body)))
-    clean = F.when(F.size("personal_data") > 0, F.aggregate("personal_data", start, step, rest)).otherwise(body)
-    return find_personal_data(docs, text).withColumn(text, clean).drop("personal_data")
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(body)
+    return find_personal_data(docs, text, spans).withColumn(text, clean).drop(spans)
 
 
 def personal_data_digest(spark: SparkSession, data_dir: str) -> DataFrame:

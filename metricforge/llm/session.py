@@ -23,6 +23,14 @@ def ship_package(spark: SparkSession) -> None:
         sc.addPyFile(shutil.make_archive(str(name), "zip", root.parent, root.name))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until `df` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame) -> DataFrame:
     """`df` computed once and kept in the shared checkpoint folder, where a lost executor does not matter."""
     shared_dir(df.sparkSession)

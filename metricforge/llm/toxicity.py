@@ -162,11 +162,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """`docs` with `toxicity`: score (0 to 1) and the toxic segments (start and end word, score), best first.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", result: str = "toxicity") -> DataFrame:
+    """`docs` with a column `result`: score (0 to 1) and the toxic segments (start and end word, score), best first.
 
     NULL and empty texts have no segments and get the score of texts without evidence. Repeated rows
-    stay; a column called `toxicity` is replaced.
+    stay; a column of that name is replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -185,7 +185,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
             )
 
     # else Spark would judge each text once to filter by the result and again to return it
-    return docs.withColumn("toxicity", judge.asNondeterministic()(F.col(text)))
+    return docs.withColumn(result, judge.asNondeterministic()(F.col(text)))
 
 
 def id_fold(doc_id: Column, folds: int) -> Column:
