@@ -7,8 +7,8 @@ Shared rules:
 * Someone is employed in a month when hired on or before its last day and not terminated
   before its first day: the months of employment are [hire month, termination month].
 
-Headcounts expand each employee into the months of attendance they span (an equi-join on
-the month), so no month list is ever compared with every employee. Attendance is reduced to
+Headcounts sweep over the months in which people come and go: an employment adds one person in its
+first month and takes one away after its last, however long it is. Attendance is reduced to
 one row per employee (or employee and month) before it meets the employee table.
 """
 
@@ -92,11 +92,46 @@ def employment_months(prepared: DataFrame, months: DataFrame, extra: list[str] |
     return exploded.join(months, "month")
 
 
+def headcount_changes(prepared: DataFrame, group: list[str]) -> DataFrame:
+    """By how much the headcount of each ``group`` changes from one month to the next: at most two rows per employment.
+
+    Someone with several employments that overlap counts once: each adds only the months after the
+    end of those that began before it.
+    """
+    still = F.lit(dt.date(9999, 1, 1))
+    spans = prepared.filter(F.col("hire_date").isNotNull() & F.col("employee_id").isNotNull()).select(
+        *group, "employee_id", F.trunc("hire_date", "MM").alias("_s"),
+        F.coalesce(F.trunc("termination_date", "MM"), still).alias("_e")).filter("_s <= _e")
+    earlier = (Window.partitionBy(*group, "employee_id").orderBy("_s", "_e")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    own = spans.withColumn("_s", F.greatest("_s", F.add_months(F.max("_e").over(earlier), 1))).filter("_s <= _e")
+    comes = F.struct(F.col("_s").alias("month"), F.lit(1).alias("change"))
+    goes = F.struct(F.add_months("_e", 1).alias("month"), F.lit(-1).alias("change"))
+    return (own.select(*group, F.inline(F.array(comes, goes)))
+            .groupBy(*group, "month").agg(F.sum("change").alias("change")))
+
+
+def headcounts(prepared: DataFrame, months: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """People employed in each of ``months`` and ``group``, where there are any.
+
+    The running total has a row for each month with a change, which stands for all months up to the next.
+    """
+    group = group or []
+    bounds = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
+    lo, hi = (F.lit(bounds[name]).cast("date") for name in ("lo", "hi"))
+    in_order = Window.partitionBy(*group).orderBy("month")  # one row per calendar month and group
+    steps = headcount_changes(prepared, group).select(
+        *group, F.sum("change").over(in_order).alias("headcount"), F.greatest("month", lo).alias("_s"),
+        F.least(F.add_months(F.lead("month").over(in_order), -1), hi).alias("_e"))
+    return (steps.filter("headcount > 0 AND _s <= _e")
+            .select(*group, "headcount", F.explode(F.sequence("_s", "_e", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+            .join(months, "month"))
+
+
 def headcount_monthly(employees: DataFrame, attendance: DataFrame) -> DataFrame:
     """People employed at any time in each month that has attendance (0 when nobody)."""
     months = attendance_months(attendance)
-    counted = (employment_months(prepare_employees(employees), months)
-               .groupBy("month").agg(F.count_distinct("employee_id").alias("headcount")))
+    counted = headcounts(prepare_employees(employees), months)
     return (months.join(counted, "month", "left")
             .select("month", F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount"))
             .orderBy("month"))
@@ -119,8 +154,7 @@ FROM m LEFT JOIN em ON em.month = m.month GROUP BY m.month ORDER BY m.month
 def headcount_by_department_monthly(employees: DataFrame, attendance: DataFrame) -> DataFrame:
     """Monthly headcount per department (NULL department is its own group)."""
     months = attendance_months(attendance)
-    em = employment_months(prepare_employees(employees), months, extra=["department"])
-    return (em.groupBy("month", "department").agg(F.count_distinct("employee_id").alias("headcount"))
+    return (headcounts(prepare_employees(employees), months, ["department"]).select("month", "department", "headcount")
             .orderBy("month", F.col("department").asc_nulls_last()))
 
 

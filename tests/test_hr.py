@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +119,28 @@ def test_absence_spells_against_brute_force(spark):
                 run = []
     assert got == sorted(expected)
     assert (1, "Ops", d0 + dt.timedelta(1), d0 + dt.timedelta(4), 2, 12.0) in got
+
+
+def test_headcount_counts_people_with_several_employments_once(spark):
+    # Made-up staff, hired again or listed twice with other dates, some without an id or department
+    rng = random.Random(5)
+    day = lambda: dt.date(2022, 1, 1) + dt.timedelta(days=rng.randrange(900))
+    staff = [(rng.choice([None, *range(30)]), "N", rng.choice(["X", "Y", None]), None, rng.choice([None, day(), day(), day()]),
+              rng.choice([None, str(day()), str(day()), str(day())])) for _ in range(150)]
+    worked = [dt.date(2022, month, 9) for month in (2, 3, 7, 12)] + [dt.date(2024, 12, 31)]
+    employees = spark.createDataFrame(staff, "employee_id bigint, full_name string, department string, salary decimal(18,2), "
+                                             "hire_date date, termination_date string")
+    attendance = spark.createDataFrame([(1, d, 8.0, 0.0, None) for d in worked], "employee_id bigint, work_date date, "
+                                       "hours_worked double, hours_absent double, absence_reason string")
+    people = {}
+    for month in {d.replace(day=1) for d in worked}:
+        for person, _, department, _, hired, left in staff:
+            if person is not None and hired and hired.replace(day=1) <= month and (left is None or left >= str(month)):
+                people.setdefault((month, department), set()).add(person)
+                people.setdefault(month, set()).add(person)
+    expected = {key: len(found) for key, found in people.items()}
+    got = {r["month"]: r["headcount"] for r in hr.headcount_monthly(employees, attendance).collect()}
+    got |= {(r["month"], r["department"]): r["headcount"] for r in hr.headcount_by_department_monthly(employees, attendance).collect()}
+    assert got == expected
+    assert hr.headcount_changes(hr.prepare_employees(employees), []).count() <= 2 * len(staff)
+    assert hr.headcount_monthly(employees, attendance.limit(0)).count() == 0
