@@ -165,39 +165,54 @@ def fact_sales(facts: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- margin reports
 
-def _ym(facts: DataFrame) -> DataFrame:
-    return facts.withColumns({"year": F.year("sale_date").cast("int"),
-                              "month": F.month("sale_date").cast("int")})
+#: What the monthly reports add up: lines, amounts and the margin percentages of the lines that have one.
+TOTALS = {"lines": "bigint", "net_amount": "decimal(38,2)", "margin_amount": "decimal(38,2)",
+          "percent_sum": "decimal(38,2)", "percent_lines": "bigint"}
 
 
-def _sums():
-    return [F.sum("net_amount").cast(MONEY_SUM).alias("net_revenue"),
-            F.sum("margin_amount").cast(MONEY_SUM).alias("margin_value")]
+def monthly_totals(facts: DataFrame, key: str) -> DataFrame:
+    """The sums of the fact per ``key`` and sale month, from which the monthly reports are made.
+
+    ``key`` is a surrogate key, so the totals hold when the attributes of a store or product are corrected.
+    """
+    sums = {"lines": F.count(F.lit(1)), "net_amount": F.sum("net_amount"), "margin_amount": F.sum("margin_amount"),
+            "percent_sum": F.coalesce(F.sum("margin_percent"), F.lit(0)), "percent_lines": F.count("margin_percent")}
+    return (facts.groupBy(key, F.trunc("sale_date", "month").alias("sale_month"))
+            .agg(*[sums[name].cast(kind).alias(name) for name, kind in TOTALS.items()]))
+
+
+def updated_totals(totals: DataFrame, old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """``totals`` after the fact lines ``old`` were replaced by ``new``; no other lines are read."""
+    taken = monthly_totals(old, key).select(key, "sale_month", *[(-F.col(name)).alias(name) for name in TOTALS])
+    together = totals.unionByName(taken).unionByName(monthly_totals(new, key)).groupBy(key, "sale_month")
+    return together.agg(*[F.sum(name).cast(kind).alias(name) for name, kind in TOTALS.items()]).filter("lines > 0")
+
+
+def _ym(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({"year": F.year("sale_month").cast("int"),
+                               "month": F.month("sale_month").cast("int")})
 
 
-def margin_by_product_month(facts: DataFrame, dim_product: DataFrame, versions: str = "current") -> DataFrame:
+def margin_by_product_month(totals: DataFrame, dim_product: DataFrame, versions: str = "current") -> DataFrame:
     """Monthly net revenue, margin and mean line margin percent per product attributes.
 
     ``versions="current"`` joins each line to the version it points to and keeps current
     versions only, so lines sold under a closed version drop out (the warehouse query's
     behaviour). ``versions="all"`` keeps every line under the attributes it was sold with.
-    Lines are summed per product version and month before the dimension join.
+    ``totals`` are those per ``product_sk``.
     """
-    per_version = (_ym(facts).groupBy("product_sk", "year", "month")
-                   .agg(F.sum("net_amount").alias("_net"), F.sum("margin_amount").alias("_margin"),
-                        F.sum("margin_percent").alias("_pct_sum"), F.count("margin_percent").alias("_pct_n")))
     dim = dim_product.select("product_sk", "category", "brand", "product_name", "is_current")
     if versions == "current":
         dim = dim.filter("is_current")
     elif versions != "all":
         raise ValueError("versions must be 'current' or 'all'")
-    j = per_version.join(dim, "product_sk")
-    mean = F.when(F.sum("_pct_n") > 0,
+    j = _ym(totals).join(dim, "product_sk")
+    mean = F.when(F.sum("percent_lines") > 0,
                   # narrow types leave the quotient 15 decimals, so that only the last step rounds
-                  F.round(F.sum("_pct_sum").cast("decimal(20,2)") / F.sum("_pct_n").cast("decimal(12,0)"), 6))
+                  F.round(F.sum("percent_sum").cast("decimal(20,2)") / F.sum("percent_lines").cast("decimal(12,0)"), 6))
     out = (j.groupBy("year", "month", "category", "brand", "product_name")
-           .agg(F.sum("_net").cast(MONEY_SUM).alias("net_revenue"),
-                F.sum("_margin").cast(MONEY_SUM).alias("margin_value"),
+           .agg(F.sum("net_amount").cast(MONEY_SUM).alias("net_revenue"),
+                F.sum("margin_amount").cast(MONEY_SUM).alias("margin_value"),
                 mean.cast(T.DecimalType(9, 6)).alias("avg_margin_percent")))
     return out.orderBy("year", "month", F.col("category").asc_nulls_last(),
                        F.col("brand").asc_nulls_last(), F.col("product_name").asc_nulls_last())
@@ -216,14 +231,12 @@ ORDER BY 1, 2, 3 NULLS LAST, 4 NULLS LAST, 5 NULLS LAST
 """
 
 
-def channel_mix(facts: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Monthly net revenue and margin per store channel (NULL channel is its own group)."""
-    per_store = _ym(facts).groupBy("store_sk", "year", "month").agg(
-        F.sum("net_amount").alias("_net"), F.sum("margin_amount").alias("_margin"))
-    j = per_store.join(dim_store.select("store_sk", "channel"), "store_sk")
+def channel_mix(totals: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Monthly net revenue and margin per store channel (NULL channel is its own group), from totals per ``store_sk``."""
+    j = _ym(totals).join(dim_store.select("store_sk", "channel"), "store_sk")
     out = j.groupBy("channel", "year", "month").agg(
-        F.sum("_net").cast(MONEY_SUM).alias("net_revenue"),
-        F.sum("_margin").cast(MONEY_SUM).alias("margin_value"))
+        F.sum("net_amount").cast(MONEY_SUM).alias("net_revenue"),
+        F.sum("margin_amount").cast(MONEY_SUM).alias("margin_value"))
     return out.orderBy("year", "month", F.col("channel").asc_nulls_last())
 
 
@@ -363,14 +376,14 @@ FROM mix m LEFT JOIN mix p ON p.channel IS NOT DISTINCT FROM m.channel
 """
 
 
-def category_brand_rollup(facts: DataFrame, dim_product: DataFrame) -> DataFrame:
+def category_brand_rollup(totals: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Net revenue and margin per (category, brand), per category, and in total.
 
     Uses the product version valid at each sale. ``rollup`` computes all three levels from
     one pre-aggregated pass; ``grouping_id`` tells a subtotal row from a NULL value.
     """
-    per_version = facts.groupBy("product_sk").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("net_amount").alias("_net"), F.sum("margin_amount").alias("_m"))
+    per_version = totals.groupBy("product_sk").agg(
+        F.sum("lines").alias("_n"), F.sum("net_amount").alias("_net"), F.sum("margin_amount").alias("_m"))
     j = per_version.join(dim_product.select("product_sk", "category", "brand"), "product_sk")
     r = j.rollup("category", "brand").agg(
         F.grouping_id().alias("_g"), F.sum("_n").cast("bigint").alias("lines"),
@@ -394,14 +407,13 @@ GROUP BY ROLLUP (p.category, p.brand)
 """
 
 
-def store_rank_in_region(facts: DataFrame, dim_store: DataFrame) -> DataFrame:
+def store_rank_in_region(totals: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Monthly net revenue per store, ranked within its region (NULL region is one region).
 
     The rank window is partitioned by (region, year, month), so each partition holds at
     most the stores of one region.
     """
-    per_store = _ym(facts).groupBy("store_sk", "year", "month").agg(
-        F.sum("net_amount").cast(MONEY_SUM).alias("net_revenue"))
+    per_store = _ym(totals).select("store_sk", "year", "month", F.col("net_amount").cast(MONEY_SUM).alias("net_revenue"))
     j = per_store.join(dim_store.select("store_sk", "store_id", "region"), "store_sk")
     w = Window.partitionBy("region", "year", "month")
     return j.select("store_id", "region", "year", "month", "net_revenue",

@@ -138,12 +138,12 @@ def fact_sales(spark: SparkSession, data_dir: str, database: str | None = None)
 
 def margin_by_product_month(spark: SparkSession, data_dir: str) -> DataFrame:
     w = priced_store(spark, data_dir)
-    return wh.margin_by_product_month(w.facts(), w.dim_product, versions="current")
+    return wh.margin_by_product_month(w.by_product, w.dim_product, versions="current")
 
 
 def margin_by_product_month_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     w = priced_store(spark, data_dir)
-    return wh.margin_by_product_month(w.facts(), w.dim_product, versions="all")
+    return wh.margin_by_product_month(w.by_product, w.dim_product, versions="all")
 
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     w = priced_store(spark, data_dir)
-    return wh.channel_mix(w.facts(), w.dim_store)
+    return wh.channel_mix(w.by_store, w.dim_store)
 
 
 def top_customers_margin_12m(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -162,17 +162,17 @@ def top_customers_margin_12m(spark: SparkSession, data_dir: str, as_of=None) ->
 
 def margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     w = priced_store(spark, data_dir)
-    return wh.margin_trend(wh.channel_mix(w.facts(), w.dim_store))
+    return wh.margin_trend(wh.channel_mix(w.by_store, w.dim_store))
 
 
 def category_brand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     w = priced_store(spark, data_dir)
-    return wh.category_brand_rollup(w.facts(), w.dim_product)
+    return wh.category_brand_rollup(w.by_product, w.dim_product)
 
 
 def store_rank_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     w = priced_store(spark, data_dir)
-    return wh.store_rank_in_region(w.facts(), w.dim_store)
+    return wh.store_rank_in_region(w.by_store, w.dim_store)
 
 
 def customer_margin_deciles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -21,7 +21,7 @@ def test_mean_margin_percent_is_rounded_once(spark):
         F.lit(Decimal("1.00")).cast("decimal(18,2)").alias("net_amount"), F.lit(Decimal("0.00")).cast("decimal(18,2)").alias("margin_amount"),
         F.when(F.col("id") == 0, Decimal("0.50")).otherwise(Decimal("0.00")).cast("decimal(5,2)").alias("margin_percent"))
     product = spark.createDataFrame([(1, "c", "b", "p", True)], "product_sk long, category string, brand string, product_name string, is_current boolean")
-    assert wh.margin_by_product_month(lines, product).first()["avg_margin_percent"] == Decimal("0.004950")
+    assert wh.margin_by_product_month(wh.monthly_totals(lines, "product_sk"), product).first()["avg_margin_percent"] == Decimal("0.004950")
 
 
 def test_channel_mix_does_not_look_up_customers(spark):

@@ -51,8 +51,8 @@ def test_matches_sql(spark, job, sql, free_key, ordered, sf):
 def test_all_versions_adds_up_to_channel_mix(spark):
     d = sf_dir("0.01")
     w = jobs.build(spark, d)
-    a = wh.margin_by_product_month(w.facts, w.dim_product, versions="all").agg(F.sum("net_revenue")).first()[0]
-    b = wh.channel_mix(w.facts, w.dim_store).agg(F.sum("net_revenue")).first()[0]
+    a = wh.margin_by_product_month(wh.monthly_totals(w.facts, "product_sk"), w.dim_product, versions="all").agg(F.sum("net_revenue")).first()[0]
+    b = wh.channel_mix(wh.monthly_totals(w.facts, "store_sk"), w.dim_store).agg(F.sum("net_revenue")).first()[0]
     c = w.facts.agg(F.sum("net_amount")).first()[0]
     assert a == b == c
 
