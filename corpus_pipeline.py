@@ -29,10 +29,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     without an id. Rows that repeat both are one document.
     """
     row = free_name(docs, "row")
-    own = docs.dropDuplicates(["doc_id", "text"]).withColumn(row, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    classes = find_near_copies(own.select(row, "text"), doc_id=row)
+    own = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias(row)
+    classes = find_near_copies(docs.select(own, "text"), doc_id=row)
     copies = classes.where("doc_id <> component_id").select(F.col("doc_id").alias(row))
-    return own.join(copies, row, "left_anti").select(docs.columns)
+    # repeated rows go last: the search reads the texts several times and would shuffle them each time
+    return docs.select("*", own).join(copies, row, "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
