@@ -114,18 +114,16 @@ def headcount_changes(prepared: DataFrame, group: list[str]) -> DataFrame:
 def headcounts(prepared: DataFrame, months: DataFrame, group: list[str] | None = None) -> DataFrame:
     """People employed in each of ``months`` and ``group``, where there are any.
 
-    The running total has a row for each month with a change, which stands for all months up to the next.
+    Changes are summed per calendar month first; each sum then counts in all later months.
     """
     group = group or []
     bounds = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
     lo, hi = (F.lit(bounds[name]).cast("date") for name in ("lo", "hi"))
-    in_order = Window.partitionBy(*group).orderBy("month")  # one row per calendar month and group
-    steps = headcount_changes(prepared, group).select(
-        *group, F.sum("change").over(in_order).alias("headcount"), F.greatest("month", lo).alias("_s"),
-        F.least(F.add_months(F.lead("month").over(in_order), -1), hi).alias("_e"))
-    return (steps.filter("headcount > 0 AND _s <= _e")
-            .select(*group, "headcount", F.explode(F.sequence("_s", "_e", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-            .join(months, "month"))
+    changes = (headcount_changes(prepared, group).select(*group, "change", F.greatest("month", lo).alias("_from"))
+               .filter(F.col("_from") <= hi).groupBy(*group, "_from").agg(F.sum("change").alias("change")))
+    later = F.explode(F.sequence("_from", hi, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    return (changes.select(*group, "change", later).groupBy(*group, "month").agg(F.sum("change").alias("headcount"))
+            .filter("headcount > 0").join(months, "month"))
 
 
 def headcount_monthly(employees: DataFrame, attendance: DataFrame) -> DataFrame:
