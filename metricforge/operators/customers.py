@@ -17,7 +17,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricforge.config import as_date
@@ -110,7 +110,10 @@ FROM (SELECT DISTINCT customer_id FROM shop_customers) c LEFT JOIN r ON r.custom
 
 def prepare_features(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Fill missing (NULL or NaN) spend features with 0 and add ln(1 + revenue)."""
-    j = features.join(labels, "customer_id")
+    return _filled(features.join(labels, "customer_id"))
+
+
+def _filled(j: DataFrame) -> DataFrame:
     j = j.fillna(0, subset=SPEND)
     log = F.when(F.col("revenue_12m") > -1, F.log1p("revenue_12m"))
     return j.select("customer_id", "revenue_12m", F.col("txn_count_12m").cast("bigint"), "avg_ticket_12m",
@@ -126,6 +129,46 @@ FROM f JOIN l ON l.customer_id = f.customer_id
 """
 
 
+def purchases_to_date(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per customer and day with purchases: spend and orders up to the end of that day, and that day's categories.
+
+    The spend of any period is the difference of two rows, so features for any number of dates come from
+    this table. Running totals go over days, not order lines: a customer has at most one row a day.
+    """
+    t = transactions(orders, items, products).filter(F.col("txn_date").isNotNull())
+    per_order = t.groupBy("customer_id", "txn_date", "order_id").agg(
+        F.sum("amount").alias("amount"), F.collect_set("category").alias("categories"))
+    per_day = per_order.groupBy("customer_id", "txn_date").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("orders"),
+        F.array_distinct(F.flatten(F.collect_list("categories"))).alias("categories"))
+    to_date = Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select("customer_id", "txn_date", "categories", F.sum("amount").over(to_date).alias("spent_to_date"),
+                          F.sum("orders").over(to_date).alias("orders_to_date"))
+
+
+def prepared_features_at(customers: DataFrame, purchases: DataFrame, as_of=None, days: int = 180) -> DataFrame:
+    """The rows of ``prepare_features`` for one reference date, from the running totals of ``purchases_to_date``."""
+    day, cutoff = as_date(as_of), cutoff_date(as_of, days)
+    bounds = {"start": minus_months(cutoff, 12), "recent": cutoff - dt.timedelta(days=90), "cutoff": cutoff, "end": day}
+    totals = F.struct("txn_date", "spent_to_date", "orders_to_date")
+    in_window = (F.col("txn_date") > F.lit(bounds["start"])) & (F.col("txn_date") <= F.lit(cutoff))
+    seen = purchases.filter(F.col("txn_date") <= F.lit(day)).groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("txn_date") <= F.lit(bound), totals)).alias(name) for name, bound in bounds.items()],
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.when(in_window, F.col("categories")))))).alias("categories"))
+
+    def between(total: str, first: str, last: str):
+        return F.coalesce(F.col(last)[total], F.lit(0)) - F.coalesce(F.col(first)[total], F.lit(0))
+
+    revenue = between("spent_to_date", "start", "cutoff").cast("double")
+    orders = between("orders_to_date", "start", "cutoff")
+    return _filled(customers.select("customer_id").distinct().join(seen, "customer_id", "left").select(
+        "customer_id", revenue.alias("revenue_12m"), orders.alias("txn_count_12m"),
+        (revenue / F.nullif(orders, F.lit(0))).alias("avg_ticket_12m"),
+        F.coalesce("categories", F.lit(0)).cast("bigint").alias("distinct_categories_12m"),
+        between("spent_to_date", "recent", "cutoff").cast("double").alias("revenue_last_90d"),
+        F.when(between("orders_to_date", "cutoff", "end") > 0, 0).otherwise(1).alias("churn_label")))
+
+
 # --------------------------------------------------------------------------- segments
 
 def standardize(prepared: DataFrame, cols: list[str] = SPEND) -> DataFrame:

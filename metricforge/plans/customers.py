@@ -35,6 +35,13 @@ def _prepared(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return materialize(prepare_features(spark, data_dir, as_of))
 
 
+def _prepared_at(spark: SparkSession, data_dir: str, *dates) -> list[DataFrame]:
+    """The prepared feature tables of several reference dates; order lines are read once for all of them."""
+    customers, *shop = _inputs(spark, data_dir)
+    purchases = materialize(cu.purchases_to_date(*shop))
+    return [materialize(cu.prepared_features_at(customers, purchases, as_of)) for as_of in dates]
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return cu.standardize(_prepared(spark, data_dir))
 
@@ -60,7 +67,11 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_churn_model(spark: SparkSession, data_dir: str, path: str, as_of=None) -> None:
     """Train the churn model on all customers as of a date and save it under ``path``."""
-    cu.fit_churn_model(_prepared(spark, data_dir, as_of).withColumn("is_test", F.lit(False))).save(path)
+    _train(_prepared(spark, data_dir, as_of), path)
+
+
+def _train(prepared: DataFrame, path: str) -> None:
+    cu.fit_churn_model(prepared.withColumn("is_test", F.lit(False))).save(path)
 
 
 def rescore_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None, train_as_of="2025-07-05",
@@ -71,8 +82,11 @@ def rescore_saved_model(spark: SparkSession, data_dir: str, model_path: str | No
     """
     if model_path is None:
         model_path = new_output_dir(spark, "churn-model")
-        train_churn_model(spark, data_dir, model_path, train_as_of)
-    scores = materialize(cu.score_churn(PipelineModel.load(model_path), _prepared(spark, data_dir, score_as_of)))
+        earlier, later = _prepared_at(spark, data_dir, train_as_of, score_as_of)
+        _train(earlier, model_path)
+    else:
+        later = _prepared(spark, data_dir, score_as_of)
+    scores = materialize(cu.score_churn(PipelineModel.load(model_path), later))
     replace_table(cu.roc_auc(scores), table)
     return scores
 
@@ -136,8 +150,7 @@ def segment_drift(spark: SparkSession, data_dir: str, earlier="2025-07-05", late
     pair of segments is stored as ``table``.
     """
     sides = []
-    for name, as_of in (("from", earlier), ("to", later)):
-        prepared = _prepared(spark, data_dir, as_of)
+    for name, prepared in zip(("from", "to"), _prepared_at(spark, data_dir, earlier, later), strict=True):
         segments = cu.kmeans_segments(cu.standardize(prepared)).select("customer_id", "segment_cluster")
         sides.append(segments.join(prepared, "customer_id").select(
             "customer_id", F.col("segment_cluster").alias(f"{name}_segment"),

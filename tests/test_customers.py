@@ -122,6 +122,25 @@ def test_scoring_job_and_profile(spark, scratch_dir):
     assert {"0", "1", "accuracy", "roc_auc"} <= metrics
 
 
+@pytest.mark.parametrize("sf", ["0.01", "odd"])
+def test_running_totals_give_the_features_of_any_date(spark, sf):
+    d = odd_dir() if sf == "odd" else sf_dir(sf)
+    dates = ["2025-07-05", "2026-01-01", "2019-01-01"]
+    for as_of, got in zip(dates, jobs._prepared_at(spark, d, *dates), strict=True):
+        expected = jobs.prepare_features(spark, d, as_of)
+        assert got.dtypes == expected.dtypes
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_jobs_on_two_dates_read_order_lines_once(spark, monkeypatch):
+    reads = []
+    monkeypatch.setattr(cu, "transactions", lambda *tables, read=cu.transactions: reads.append(1) or read(*tables))
+    jobs.segment_drift(spark, sf_dir("0.001"), table="drift_reads_test")
+    assert len(reads) == 1
+    jobs.rescore_saved_model(spark, sf_dir("0.001"), table="rescoring_reads_test")
+    assert len(reads) == 2
+
+
 def test_segment_drift_compares_two_dates(spark):
     d = sf_dir("0.001")
     rows = jobs.segment_drift(spark, d, table="drift_test").collect()
