@@ -38,10 +38,15 @@ def create_table_if_missing(spark: SparkSession, name: str, schema: T.StructType
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({cols}) USING parquet LOCATION '{_new_version(spark, name)}'")
 
 
-def overwrite_into(df: DataFrame, name: str) -> None:
-    """Replace the contents of an existing table, matching columns by position."""
-    table_cols = df.sparkSession.table(name).columns
-    df.select(*table_cols).write.insertInto(name, overwrite=True)
+def create_bucketed_table(df: DataFrame, name: str, key: str, path: str) -> None:
+    """Write ``df`` as the new external table ``name``, with one file per bucket of ``key``.
+
+    There are as many buckets as the session has shuffle partitions, so joins and aggregations on ``key``
+    find the rows where a shuffle would put them.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
 
 
 def replace_table(df: DataFrame, name: str, base_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +91,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, for any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def files_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A digest of the names, sizes and times of the files of some raw tables."""
+    found = []
+    for name in names:
+        path, files = hadoop_path(spark, table_path(data_dir, name))
+        folder = files.getFileStatus(path).isDirectory()
+        statuses = files.listStatus(path) if folder else [files.getFileStatus(path)]
+        found += sorted(f"{name}/{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in statuses)
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()
+
+
 class Tables:
     """Lazy accessor for the raw tables of one data folder: ``Tables(spark, d).shop_orders``."""
 
@@ -113,8 +132,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm_path, fs = hadoop_path(spark, path)
     if fs.isFile(jvm_path):
         reader = reader.option("pathGlobFilter", jvm_path.getName())
         path = jvm_path.getParent().toString()
