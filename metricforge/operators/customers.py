@@ -2,7 +2,7 @@
 
 The feature window and the label window meet at ``cutoff = as_of - 180 days``: features look
 at the 12 months up to the cutoff, the label at the days after it. Every step is a
-DataFrame aggregation or an MLlib estimator; nothing is collected but scalars (class sizes,
+DataFrame aggregation, an MLlib estimator or k-means passes; nothing is collected but scalars (class sizes,
 means and deviations, cluster centres).
 """
 
@@ -13,7 +13,6 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +23,7 @@ from metricforge.config import as_date
 from metricforge.functions.dates import minus_months
 from metricforge.functions.numbering import global_sequence, materialize
 from metricforge.operators.ecommerce import completed_lines, line_amount
+from metricforge.operators.kmeans import best_centres
 
 SPEND = ["revenue_12m", "txn_count_12m", "avg_ticket_12m"]
 MODEL_FEATURES = SPEND + ["distinct_categories_12m", "revenue_last_90d"]
@@ -161,7 +161,8 @@ def prepared_features_at(customers: DataFrame, purchases: DataFrame, as_of=None,
 
     revenue = between("spent_to_date", "start", "cutoff").cast("double")
     orders = between("orders_to_date", "start", "cutoff")
-    return _filled(customers.select("customer_id").distinct().join(seen, "customer_id", "left").select(
+    known = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    return _filled(known.join(seen, "customer_id", "left").select(
         "customer_id", revenue.alias("revenue_12m"), orders.alias("txn_count_12m"),
         (revenue / F.nullif(orders, F.lit(0))).alias("avg_ticket_12m"),
         F.coalesce("categories", F.lit(0)).cast("bigint").alias("distinct_categories_12m"),
@@ -204,31 +205,18 @@ def kmeans_segments(z: DataFrame, k: int = 4, seed: int = 42, starts: int = 10,
                     rows_per_partition: int = 500_000) -> DataFrame:
     """k-means on the z-scores: the best of ``starts`` seeded fits by within-cluster cost.
 
-    Clusters are renumbered by ascending mean ``z_revenue_12m`` of their members, and the
-    centres reported are those member means. A fit that has not converged after ``max_iter``
-    passes is an error, since customers could then be nearer to another centre.
+    Clusters are numbered by ascending ``z_revenue_12m`` of their centres. A fit that has not settled
+    after ``max_iter`` passes is an error, since customers could then be nearer to another centre.
     """
-    vec = VectorAssembler(inputCols=Z_COLS, outputCol="features").transform(z).select("customer_id", *Z_COLS, "features")
-    # Every iteration of every start is one pass over the points: size the partitions to the
-    # data so that a pass costs tasks in proportion to the rows, not to the shuffle setting.
+    # Every iteration is one pass over the points: size the partitions to the data so that a
+    # pass costs tasks in proportion to the rows, not to the shuffle setting.
     parts = max(1, math.ceil(z.count() / rows_per_partition))
-    vec = materialize(vec.repartition(parts))
-    best = None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol="features",
-                       predictionCol="_cluster").fit(vec)
-        if model.summary.numIter >= max_iter:
-            raise RuntimeError(f"k-means start {i} has not converged after {max_iter} passes")
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    assigned = best[1].transform(vec).select("customer_id", *Z_COLS, "_cluster")
-    centres = assigned.groupBy("_cluster").agg(F.avg("z_revenue_12m").alias("_zr")).collect()
-    order = sorted(centres, key=lambda r: (r["_zr"], r["_cluster"]))
-    relabel = F.lit(None).cast("int")
-    for new, r in enumerate(order):
-        relabel = F.when(F.col("_cluster") == r["_cluster"], F.lit(new)).otherwise(relabel)
-    return assigned.select("customer_id", *Z_COLS, relabel.cast("int").alias("segment_cluster"))
+    points = materialize(z.select("customer_id", *Z_COLS, F.xxhash64("customer_id").alias("_key")).repartition(parts))
+    centres = sorted(best_centres(points, Z_COLS, "_key", k, seed, starts, max_iter))
+    distances = F.array(*[sum((F.col(c) - F.lit(x)) * (F.col(c) - F.lit(x)) for c, x in zip(Z_COLS, centre, strict=True))
+                          for centre in centres]).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return points.select("customer_id", *Z_COLS, nearest.cast("int").alias("segment_cluster"))
 
 
 # --------------------------------------------------------------------------- churn model
