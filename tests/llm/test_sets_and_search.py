@@ -51,6 +51,15 @@ def test_near_copies_find_every_link(spark, monkeypatch):
     assert find_near_copies(table(spark, [])).count() == 0
 
 
+def test_long_words_of_two_letters_differ(spark):
+    one, other = "a", "b"
+    for _ in range(12):  # each doubling appends the word with its letters exchanged
+        one, other = one + other, other + one
+    docs = [(1, f"x y z {one}"), (2, f"x y z {other}"), (3, f"x y z {one} x y z {other}"), (4, f"X y z {one}")]
+    rows = find_near_copies(table(spark, docs), size=4, percent=85).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 1, 1), (2, 1, 2), (3, 5, 3), (4, 1, 1)]
+
+
 def test_packing_round_trip(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_TOKENS", 20_000)  # several groups, which exchange pieces
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
