@@ -283,11 +283,23 @@ def churn_scores(prepared: DataFrame, split: DataFrame, trees: int = 300, depth:
     return score_churn(model, data, "is_test"), model
 
 
+def _spread(train: DataFrame) -> DataFrame:
+    """Training rows in partitions by customer, as many as the rows need.
+
+    The forest keeps a counter per tree beside each row, so a partition grows to many times its size in bytes.
+    Partitions and their order depend on the rows alone, and so do the samples of the trees.
+    """
+    rows = train.count()
+    parts = max(1, math.ceil(rows / 100_000), min(64, math.ceil(rows / 2_500)))
+    return train.repartition(parts, "customer_id").sortWithinPartitions("customer_id")
+
+
 def fit_churn_model(data: DataFrame, trees: int = 300, depth: int = 8, seed: int = 42,
                     features: list[str] = MODEL_FEATURES) -> PipelineModel:
     """A random forest trained on the rows of ``data`` that are not ``is_test``, both classes weighing the same."""
-    weights = class_weights(data).select("churn_label", "weight")
-    train = data.filter(~F.col("is_test")).join(weights, "churn_label")
+    # There are only two classes: a join by class that is not broadcast would put all customers into two tasks.
+    weights = F.broadcast(class_weights(data).select("churn_label", "weight"))
+    train = _spread(data.filter(~F.col("is_test"))).join(weights, "churn_label")
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(labelCol="churn_label", featuresCol="features", weightCol="weight",
                                     numTrees=trees, maxDepth=depth, featureSubsetStrategy="2", seed=seed)

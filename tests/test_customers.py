@@ -158,3 +158,18 @@ def test_saved_model_gives_the_same_scores_again(spark, scratch_dir):
     first, second = (sorted(map(str, jobs.rescore_saved_model(spark, sf_dir("0.001"), path).collect())) for _ in range(2))
     assert first == second and len(first) == jobs.features(spark, sf_dir("0.001")).count()
     assert spark.table("churn_rescoring_auc").count() == 1
+
+
+def _made_up_customers(spark, rows):
+    values = [f"id % {n} AS {c}" for c, n in zip(cu.MODEL_FEATURES, (97, 13, 31, 5, 17), strict=True)]
+    label = "CAST((id % 97 + id % 7) % 2 AS INT) AS churn_label"
+    return spark.range(rows).selectExpr("id AS customer_id", *values, label, "false AS is_test")
+
+
+def test_churn_model_does_not_depend_on_partitions(spark):
+    customers = _made_up_customers(spark, 600)
+    scores = []
+    for data in (customers.coalesce(1), customers.repartition(5, "churn_label")):
+        model = cu.fit_churn_model(data, trees=5, depth=3)
+        scores.append(sorted(map(tuple, cu.score_churn(model, customers).collect())))
+    assert scores[0] == scores[1]
