@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from metricforge.functions.numbering import materialize
 from metricforge.operators import customers as cu
 from metricforge.plans import customers as jobs
 from metricforge.sources.files import Tables
@@ -173,3 +174,17 @@ def test_churn_model_does_not_depend_on_partitions(spark):
         model = cu.fit_churn_model(data, trees=5, depth=3)
         scores.append(sorted(map(tuple, cu.score_churn(model, customers).collect())))
     assert scores[0] == scores[1]
+
+
+def test_churn_model_trains_in_even_partitions(spark, monkeypatch):
+    trained = []
+    keep = lambda train: trained.append(materialize(train)) or trained[-1]
+    monkeypatch.setattr(cu, "materialize", keep)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cu.fit_churn_model(_made_up_customers(spark, 20_000), trees=1, depth=1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    largest = trained[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 5_000
