@@ -433,17 +433,22 @@ FROM r
 # --------------------------------------------------------------------------- category views
 
 def category_revenue_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Completed revenue per (year, month, category), per year, and in total."""
+    """Completed revenue per (year, month, category), per year, and in total.
+
+    Each order is marked once per year and once in all, so orders are counted by adding up marks and no
+    task has to hold the orders of a whole level.
+    """
     o = completed_orders(orders).select("order_id", F.year("order_date").alias("year"),
                                         F.month("order_date").alias("month"))
     lines = distinct_items(items).join(o, "order_id")
-    per_product = (lines.groupBy("year", "month", "order_id", "product_id")
-                   .agg(F.sum(line_amount()).alias("amount")))
-    with_cat = per_product.join(products.select("product_id", "category"), "product_id")
-    grouped = with_cat.groupingSets([["year", "month", "category"], ["year"], []], "year", "month", "category")
-    agg = grouped.agg(F.sum("amount").cast(REVENUE).alias("revenue"),
-                      F.count_distinct("order_id").alias("orders"),
-                      F.grouping_id().alias("_gid"))
+    with_cat = lines.join(products.select("product_id", "category"), "product_id")
+    per_order = with_cat.groupBy("order_id", "year", "month", "category").agg(F.sum(line_amount()).alias("amount"))
+    first = lambda *keys: (F.row_number().over(Window.partitionBy(*keys).orderBy("year", "month", "category")) == 1).cast("bigint")
+    marked = per_order.select("*", first("order_id").alias("_once"), first("order_id", "year").alias("_once_a_year"))
+    grouped = marked.groupingSets([["year", "month", "category"], ["year"], []], "year", "month", "category")
+    agg = grouped.agg(F.sum("amount").cast(REVENUE).alias("revenue"), F.grouping_id().alias("_gid"),
+                      F.count(F.lit(1)).alias("_rows"), F.sum("_once_a_year").alias("_a_year"), F.sum("_once").alias("_all"))
+    agg = agg.withColumn("orders", F.when(F.col("_gid") == 0, F.col("_rows")).when(F.col("_gid") == 3, F.col("_a_year")).otherwise(F.col("_all")))
     level = F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 3, "year").otherwise("total")
     return (agg.filter(F.col("revenue").isNotNull())
             .select(level.alias("level"), F.col("year").cast("int").alias("year"),
