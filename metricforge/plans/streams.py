@@ -2,7 +2,7 @@
 
 Each job reads its tables as streams, processes everything available (``trigger=None``) or
 keeps running on an interval, and returns the running report read back from its ledger.
-``workdir`` holds the query checkpoint (offsets, commits and operator state) and the ledger;
+``workdir`` holds the query checkpoint (offsets, commits and operator state), the ledger and its history;
 passing the same ``workdir`` again resumes where the previous run stopped. Without one, a new
 folder under the session's shared checkpoint folder is used. With ``view``, a catalog view of
 that name is (re)defined over the ledger so BI tools always read the current result.
@@ -65,11 +65,8 @@ def receipts_stream(spark: SparkSession, data_dir: str, workdir: str | None = No
                     view: str | None = None) -> DataFrame:
     """Daily lines and quantity per store from the ``receipt_lines`` stream."""
     checkpoint, ledger = _paths(spark, workdir, "receipts-stream")
-    path = _source(data_dir, "receipt_lines", sources)
-    # Two reads of the same files: one side of the self-join that finds superseded deliveries.
-    stream = read_stream(spark, path, "receipt_lines", max_files_per_trigger)
-    again = read_stream(spark, path, "receipt_lines", max_files_per_trigger)
-    q = receipts.start(stream, again, ledger, checkpoint, max_delay, trigger)
+    stream = read_stream(spark, _source(data_dir, "receipt_lines", sources), "receipt_lines", max_files_per_trigger)
+    q = receipts.start(stream, ledger, f"{ledger}-history", checkpoint, max_delay, trigger)
     _finish(spark, q, trigger, view, receipts.view_sql(ledger))
     return receipts.result(spark, ledger)
 

@@ -9,6 +9,9 @@ transaction log beyond the query's own checkpoint.
 Readers see the running result as an aggregation over all batch folders; each folder is
 small (one row per group touched by the batch), so the read cost grows with the number of
 groups and batches, not with the input.
+
+Reports in which a row depends on rows of earlier micro-batches keep those in a second ledger, their
+history, in files: reading it back is an ordinary join of the new rows with the part of it that can concern them.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +46,21 @@ class Ledger:
 
         return write
 
+    def recorder(self, news: Callable[[DataFrame, DataFrame | None], DataFrame],
+                 then: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function that keeps ``news(batch, earlier)`` here and passes it on to ``then``.
+
+        ``earlier`` has what all earlier micro-batches kept, and is None in the first. A repeated
+        micro-batch does not see its own first attempt.
+        """
+        def record(batch: DataFrame, batch_id: int) -> None:
+            spark, path = batch.sparkSession, self.batch_path(batch_id)
+            earlier = self.read(spark).filter(F.col("batch_id") < batch_id).drop("batch_id") if batch_id else None
+            news(batch, earlier).select(*self.schema.names).write.mode("overwrite").parquet(path)
+            then(spark.read.schema(self.schema).parquet(path), batch_id)
+
+        return record
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All partial rows written so far (empty before the first batch)."""
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -52,13 +71,17 @@ class Ledger:
 
 
 def run(stream: DataFrame, ledger: Ledger, partials: Callable[[DataFrame], DataFrame], checkpoint: str,
-        trigger: str | None = None, query_name: str | None = None) -> StreamingQuery:
+        trigger: str | None = None, query_name: str | None = None, history: Ledger | None = None,
+        news: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None) -> StreamingQuery:
     """Start ``stream`` into ``ledger``; progress and operator state live in ``checkpoint``.
 
+    With ``history``, ``partials`` gets the rows ``news(batch, earlier)``, which are kept there.
+
     ``trigger=None`` processes everything available now and stops (a catch-up or scheduled
     run); any other value is a processing-time interval such as ``"1 minute"``.
     """
-    w = (stream.writeStream.foreachBatch(ledger.writer(partials))
+    write = ledger.writer(partials)
+    w = (stream.writeStream.foreachBatch(history.recorder(news, write) if history else write)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     if query_name:
         w = w.queryName(query_name)

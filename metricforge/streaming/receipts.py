@@ -3,24 +3,17 @@
 A sale line may be delivered several times: re-sent unchanged, or corrected with another
 quantity. The report must count each ``line_id`` once, with the values of its latest
 delivery (greatest ``ingested_at``). Built-in streaming aggregations cannot take a value back
-out of a group once added, so the stream emits *changes* instead, using only JVM operators:
-
-* every delivery adds itself: +1 line and +quantity to its (store, sale date);
-* every delivery that a later delivery of the same ``line_id`` supersedes takes itself back
-  out: -1 line and -quantity. "Has a later delivery" is a stream-stream left-semi self-join
-  on ``line_id`` with ``ingested_at`` strictly later, which emits each superseded delivery
-  exactly once, whenever its first successor arrives.
-
-For a line delivered as d1 < d2 < d3 the changes are +d1, +d2 -d1, +d3 -d2: only the latest
-remains, whatever micro-batches the deliveries fall into. Exact copies (equal ``line_id`` and
-``ingested_at``) are dropped first. Each micro-batch's changes are summed per store and sale
-date into the ledger; the report is the ledger summed per group.
-
-State stays bounded. All deliveries of a line arrive within ``max_delay`` of its sale, hence
-within ``max_delay`` of each other; that bound is the join's time condition, and with
-event-time watermarks on ``ingested_at`` it lets Spark drop join and de-duplication state
-older than about twice ``max_delay``. State is partitioned by ``line_id`` over the shuffle
-partitions; for very large state use the RocksDB state store provider.
+out of a group once added, so each micro-batch is turned into *changes* instead:
+
+* the latest delivery of each of its lines adds itself: +1 line and +quantity to its (store, sale date);
+* the delivery that counted before, if an earlier micro-batch had one, takes itself back out:
+  -1 line and -quantity. A delivery older than the one that counts, or a copy of it, changes nothing.
+
+The changes are kept as the history that later micro-batches look lines up in, and are summed per
+store and sale date into the ledger; the report is the ledger summed per group.
+
+All deliveries of a line arrive within ``max_delay`` of each other, so a micro-batch reads only the
+history from ``max_delay`` before its earliest delivery on. Files may arrive in any order.
 """
 
 from __future__ import annotations
@@ -30,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from metricforge.functions.rows import newest_per_key
 from metricforge.streaming.ledger import Ledger, run
 
 QTY_SUM = T.DecimalType(28, 2)
@@ -41,36 +35,44 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("quantity", QTY_SUM),
 ])
 
+KEY = ["line_id", "loose"]
+
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("loose", T.StringType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
+    *LEDGER_SCHEMA.fields,
+])
+
+
+def deliveries(receipt_lines: DataFrame) -> DataFrame:
+    """Deliveries of lines. One without a line or a time replaces no other and is told apart by ``loose``."""
+    loose = F.col("line_id").isNull() | F.col("ingested_at").isNull()
+    return receipt_lines.select(
+        "line_id", F.when(loose, F.coalesce(F.col("ingested_at").cast("string"), F.lit(""))).alias("loose"), "ingested_at",
+        "store_id", F.to_date("sale_ts").alias("sale_date"), F.col("quantity").cast(QTY_SUM).alias("quantity"))
+
+
+def changes(receipt_lines: DataFrame, earlier: DataFrame | None, max_delay: str = "16 days") -> DataFrame:
+    """What a micro-batch changes in the counted deliveries, given the ``earlier`` changes."""
+    # Few lines come twice in a micro-batch: dealt by line first, rows are sorted once and not on both sides of the shuffle.
+    new = newest_per_key(deliveries(receipt_lines).repartition(*KEY), KEY, ["ingested_at"])
+    if earlier is None:
+        return new.withColumn("lines", F.lit(1).cast("bigint"))
+    first = receipt_lines.agg(F.min("ingested_at")).first()[0]
+    since = F.lit(first).cast("timestamp_ntz") - F.expr(f"INTERVAL {max_delay}")
+    known = earlier.filter((F.col("lines") > 0) & (F.col("ingested_at").isNull() | (F.col("ingested_at") >= since)))
+    same_line = F.col("n.line_id").eqNullSafe(F.col("k.line_id")) & F.col("n.loose").eqNullSafe(F.col("k.loose"))
+    counted = newest_per_key(known.alias("k").join(new.alias("n"), same_line, "left_semi"), KEY, ["ingested_at"])
+    both = new.alias("n").join(counted.withColumn("found", F.lit(True)).alias("k"), same_line, "left").filter(
+        F.col("found").isNull() | (F.col("n.ingested_at") > F.col("k.ingested_at")))
+
+    def change(side: str, sign: int) -> F.Column:
+        kept = [F.col(f"{side}.{c}").alias(c) for c in (*KEY, "ingested_at", "store_id", "sale_date")]
+        return F.struct(*kept, (F.col(f"{side}.quantity") * sign).cast(QTY_SUM).alias("quantity"),
+                        F.lit(sign).cast("bigint").alias("lines"))
 
-def deliveries(receipt_lines: DataFrame, max_delay: str) -> DataFrame:
-    """Distinct deliveries with a zoned event time (watermarks need one; the cast keeps order)."""
-    return (receipt_lines.withColumn("event_ts", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("event_ts", max_delay)
-            .dropDuplicatesWithinWatermark(["line_id", "ingested_at"])
-            .select("line_id", "event_ts", "store_id", F.to_date("sale_ts").alias("sale_date"),
-                    "quantity"))
-
-
-def changes(receipt_lines: DataFrame, again: DataFrame, max_delay: str = "16 days") -> DataFrame:
-    """Stream of count changes per (store_id, sale_date).
-
-    ``receipt_lines`` and ``again`` are two reads of the same stream: the second finds the
-    later deliveries that supersede rows of the first.
-    """
-    mine = deliveries(receipt_lines, max_delay).alias("d")
-    later = deliveries(again, max_delay).select(F.col("line_id").alias("l_line_id"),
-                                                F.col("event_ts").alias("l_event_ts"))
-    superseded = mine.join(
-        later,
-        (F.col("d.line_id") == F.col("l_line_id"))
-        & (F.col("l_event_ts") > F.col("d.event_ts"))
-        & (F.col("l_event_ts") <= F.col("d.event_ts") + F.expr(f"INTERVAL {max_delay}")),
-        "left_semi")
-    plus = mine.select("store_id", "sale_date", F.lit(1).cast("bigint").alias("lines"),
-                       F.col("quantity").cast(QTY_SUM).alias("quantity"))
-    minus = superseded.select("store_id", "sale_date", F.lit(-1).cast("bigint").alias("lines"),
-                              (-F.col("quantity")).cast(QTY_SUM).alias("quantity"))
-    return plus.unionByName(minus)
+    return both.select(F.inline(F.when(F.col("found"), F.array(change("n", 1), change("k", -1))).otherwise(F.array(change("n", 1)))))
 
 
 def daily_partials(batch: DataFrame) -> DataFrame:
@@ -78,10 +80,11 @@ def daily_partials(batch: DataFrame) -> DataFrame:
             .agg(F.sum("lines").alias("lines"), F.sum("quantity").cast(QTY_SUM).alias("quantity")))
 
 
-def start(receipt_lines: DataFrame, again: DataFrame, ledger_path: str, checkpoint: str,
+def start(receipt_lines: DataFrame, ledger_path: str, history_path: str, checkpoint: str,
           max_delay: str = "16 days", trigger: str | None = None) -> StreamingQuery:
-    return run(changes(receipt_lines, again, max_delay), Ledger(ledger_path, LEDGER_SCHEMA),
-               daily_partials, checkpoint, trigger)
+    return run(receipt_lines, Ledger(ledger_path, LEDGER_SCHEMA), daily_partials, checkpoint, trigger,
+               history=Ledger(history_path, HISTORY_SCHEMA),
+               news=lambda batch, earlier: changes(batch, earlier, max_delay))
 
 
 def result(spark: SparkSession, ledger_path: str) -> DataFrame:

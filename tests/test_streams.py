@@ -120,3 +120,15 @@ def test_receipts_stream_late_corrected_and_resent_lines(spark, scratch_dir):
         ("ST-A", dt.date(2024, 3, 7)): (1, decimal.Decimal("3.00")),
         ("ST-B", dt.date(2024, 3, 21)): (1, decimal.Decimal("-1.00")),
     }
+
+
+def test_receipts_stream_counts_files_that_arrive_out_of_order(spark, scratch_dir):
+    """Deliveries older than those of earlier runs count too, and none is kept in operator state."""
+    landing, work = os.path.join(scratch_dir, "receipts"), os.path.join(scratch_dir, "work")
+    lines = table(sf_dir("0.001"), "receipt_lines")
+    recent = pc.greater_equal(lines["ingested_at"], pa.scalar(dt.datetime(2024, 1, 5), lines["ingested_at"].type))
+    for name, part in (("b1", lines.filter(recent)), ("b2", lines.filter(pc.invert(recent))), ("b3", lines.slice(0, 300))):
+        land(landing, name, part)
+        out = streams.receipts_stream(spark, "unused", workdir=work, sources={"receipt_lines": landing})
+    assert_same(out, sf_dir("0.001"), RECEIPTS_STREAM_SQL)
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
