@@ -41,8 +41,9 @@ class Ledger:
         cols = [f.name for f in self.schema.fields]
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            # One small file: with coalesce(1), a single task would hold the aggregation of every partition at once.
             out = partials(batch).select(*cols)
-            out.coalesce(1).write.mode("overwrite").parquet(self.batch_path(batch_id))
+            out.repartition(1).write.mode("overwrite").parquet(self.batch_path(batch_id))
 
         return write
 

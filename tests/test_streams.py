@@ -7,11 +7,14 @@ import os
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import types as T
 
 from metricforge.operators.ecommerce import MONTHLY_REVENUE_SQL
 from metricforge.plans import streams
 from metricforge.sources.files import RAW_SCHEMAS
 from metricforge.streaming.attendance import ABSENTEEISM_STREAM_SQL
+from metricforge.streaming.ledger import Ledger
 from metricforge.streaming.receipts import RECEIPTS_STREAM_SQL
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
@@ -132,3 +135,14 @@ def test_receipts_stream_counts_files_that_arrive_out_of_order(spark, scratch_di
         out = streams.receipts_stream(spark, "unused", workdir=work, sources={"receipt_lines": landing})
     assert_same(out, sf_dir("0.001"), RECEIPTS_STREAM_SQL)
     assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
+
+
+def test_ledger_computes_partials_in_many_tasks_and_writes_one_file(spark, scratch_dir):
+    def task_of_each_row(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().taskAttemptId()] * len(batch))], ["task"])
+
+    ledger = Ledger(scratch_dir, T.StructType([T.StructField("task", T.LongType())]))
+    ledger.writer(lambda batch: batch.mapInArrow(task_of_each_row, "task long"))(spark.range(0, 8, 1, 4), 0)
+    assert ledger.read(spark).select("task").distinct().count() == 4
+    assert len([f for f in os.listdir(ledger.batch_path(0)) if f.endswith(".parquet")]) == 1
