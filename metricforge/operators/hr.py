@@ -58,7 +58,13 @@ FROM (SELECT DISTINCT * FROM employees)
 
 
 def distinct_attendance(attendance: DataFrame) -> DataFrame:
-    return attendance.dropDuplicates()
+    """Attendance without exact repeats, dealt by employee.
+
+    The rows are small on disk and large in memory: dropping repeats first would hold those of a whole file
+    split in one task, without making them fewer. With a number of partitions given, Spark does not merge them.
+    """
+    partitions = int(attendance.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return attendance.repartition(partitions, "employee_id").dropDuplicates()
 
 
 def attendance_months(attendance: DataFrame) -> DataFrame:
@@ -68,58 +74,49 @@ def attendance_months(attendance: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- headcount
 
-def employment_months(prepared: DataFrame, months: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One row per (employee, attendance month) in which the employee was employed.
+def disjoint_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans of months ``_s`` to ``_e`` such that those of the same ``keys`` cover each month once.
 
-    Each employee's span [hire month, termination month] is clipped to the attendance
-    months' first and last month and expanded month by month; the result is inner-joined
-    to the attendance months, which drops months without attendance.
+    Each span keeps only the months after the end of those that began before it.
     """
-    extra = extra or []
-    bounds = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
-    if bounds["lo"] is None:
-        spark = prepared.sparkSession
-        return spark.createDataFrame([], "month date, employee_id bigint" +
-                                     "".join(f", {c} {dict(prepared.dtypes)[c]}" for c in extra))
-    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
-    start = F.greatest(F.trunc("hire_date", "MM"), lo)
-    end = F.least(F.coalesce(F.trunc("termination_date", "MM"), hi), hi)
-    spans = (prepared.filter(F.col("hire_date").isNotNull())
-             .select("employee_id", *extra, start.alias("_s"), end.alias("_e"))
-             .filter(F.col("_s") <= F.col("_e")))
-    exploded = spans.select("employee_id", *extra,
-                            F.explode(F.sequence("_s", "_e", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return exploded.join(months, "month")
+    earlier = Window.partitionBy(*keys).orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
+    return (spans.filter("_s <= _e").withColumn("_s", F.greatest("_s", F.add_months(F.max("_e").over(earlier), 1)))
+            .filter("_s <= _e"))
 
 
-def headcount_changes(prepared: DataFrame, group: list[str]) -> DataFrame:
-    """By how much the headcount of each ``group`` changes from one month to the next: at most two rows per employment.
-
-    Someone with several employments that overlap counts once: each adds only the months after the
-    end of those that began before it.
-    """
+def employments(prepared: DataFrame, group: list[str]) -> DataFrame:
+    """The months in which each employee was employed, as disjoint spans per ``group`` and employee."""
     still = F.lit(dt.date(9999, 1, 1))
-    spans = prepared.filter(F.col("hire_date").isNotNull() & F.col("employee_id").isNotNull()).select(
-        *group, "employee_id", F.trunc("hire_date", "MM").alias("_s"),
-        F.coalesce(F.trunc("termination_date", "MM"), still).alias("_e")).filter("_s <= _e")
-    earlier = (Window.partitionBy(*group, "employee_id").orderBy("_s", "_e")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    own = spans.withColumn("_s", F.greatest("_s", F.add_months(F.max("_e").over(earlier), 1))).filter("_s <= _e")
+    spans = prepared.filter(F.col("hire_date").isNotNull()).select(
+        *group, "employee_id", F.trunc("hire_date", "MM").alias("_s"), F.coalesce(F.trunc("termination_date", "MM"), still).alias("_e"))
+    return disjoint_spans(spans, [*group, "employee_id"])
+
+
+def span_changes(spans: DataFrame, group: list[str]) -> DataFrame:
+    """By how much the number of ``spans`` that cover a month changes, per ``group``: at most two rows for each span."""
     comes = F.struct(F.col("_s").alias("month"), F.lit(1).alias("change"))
     goes = F.struct(F.add_months("_e", 1).alias("month"), F.lit(-1).alias("change"))
-    return (own.select(*group, F.inline(F.array(comes, goes)))
+    return (spans.select(*group, F.inline(F.array(comes, goes)))
             .groupBy(*group, "month").agg(F.sum("change").alias("change")))
 
 
-def headcounts(prepared: DataFrame, months: DataFrame, group: list[str] | None = None) -> DataFrame:
-    """People employed in each of ``months`` and ``group``, where there are any.
+def headcount_changes(prepared: DataFrame, group: list[str]) -> DataFrame:
+    """By how much the headcount of each ``group`` changes from one month to the next.
+
+    Someone with several employments that overlap counts once.
+    """
+    return span_changes(employments(prepared.filter(F.col("employee_id").isNotNull()), group), group)
+
+
+def headcounts(changes: DataFrame, months: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """People in each of ``months`` and ``group``, where there are any, from the ``changes`` of their number.
 
     Changes are summed per calendar month first; each sum then counts in all later months.
     """
     group = group or []
     bounds = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
     lo, hi = (F.lit(bounds[name]).cast("date") for name in ("lo", "hi"))
-    changes = (headcount_changes(prepared, group).select(*group, "change", F.greatest("month", lo).alias("_from"))
+    changes = (changes.select(*group, "change", F.greatest("month", lo).alias("_from"))
                .filter(F.col("_from") <= hi).groupBy(*group, "_from").agg(F.sum("change").alias("change")))
     later = F.explode(F.sequence("_from", hi, F.expr("INTERVAL 1 MONTH"))).alias("month")
     return (changes.select(*group, "change", later).groupBy(*group, "month").agg(F.sum("change").alias("headcount"))
@@ -129,7 +126,7 @@ def headcounts(prepared: DataFrame, months: DataFrame, group: list[str] | None =
 def headcount_monthly(employees: DataFrame, attendance: DataFrame) -> DataFrame:
     """People employed at any time in each month that has attendance (0 when nobody)."""
     months = attendance_months(attendance)
-    counted = headcounts(prepare_employees(employees), months)
+    counted = headcounts(headcount_changes(prepare_employees(employees), []), months)
     return (months.join(counted, "month", "left")
             .select("month", F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount"))
             .orderBy("month"))
@@ -152,7 +149,8 @@ FROM m LEFT JOIN em ON em.month = m.month GROUP BY m.month ORDER BY m.month
 def headcount_by_department_monthly(employees: DataFrame, attendance: DataFrame) -> DataFrame:
     """Monthly headcount per department (NULL department is its own group)."""
     months = attendance_months(attendance)
-    return (headcounts(prepare_employees(employees), months, ["department"]).select("month", "department", "headcount")
+    changes = headcount_changes(prepare_employees(employees), ["department"])
+    return (headcounts(changes, months, ["department"]).select("month", "department", "headcount")
             .orderBy("month", F.col("department").asc_nulls_last()))
 
 
@@ -341,25 +339,29 @@ def department_scorecard(employees: DataFrame, attendance: DataFrame, trainings:
     """Headcount, turnover, absenteeism and training coverage per department and attendance month.
 
     An employee counts as trained in a month when a training was completed in it or in the
-    ``training_months - 1`` months before. Each training month is spread over the months it covers,
-    so that coverage is an equi-join on person and month.
+    ``training_months - 1`` months before. Employment and training are spans of months, and so is
+    their overlap: nobody has a row per month.
     """
     e = prepare_employees(employees).filter(F.col("department").isNotNull())
-    staff = (employment_months(e, attendance_months(attendance), extra=["department"])
-             .select("department", "month", "employee_id").distinct())
-    done = trainings.select("employee_id", month_start_date("completed_on").alias("_done")).dropna().distinct()
-    covered = F.sequence("_done", F.add_months("_done", training_months - 1), F.expr("INTERVAL 1 MONTH"))
-    trained = done.select("employee_id", F.explode(covered).alias("month")).distinct().withColumn("_trained", F.lit(1))
-    heads = (staff.join(trained, ["employee_id", "month"], "left").groupBy("department", "month")
-             .agg(F.count(F.lit(1)).alias("headcount"), F.count("_trained").alias("trained")))
+    months, group = attendance_months(attendance), ["department"]
+    employed = employments(e, group)
+    done = trainings.select("employee_id", month_start_date("completed_on").alias("_s")).dropna()
+    covered = disjoint_spans(done.withColumn("_e", F.add_months("_s", training_months - 1)), ["employee_id"])
+    overlap = employed.alias("w").join(covered.alias("t"), "employee_id").select(
+        *group, F.greatest("w._s", "t._s").alias("_s"), F.least("w._e", "t._e").alias("_e")).filter("_s <= _e")
     leavers = (e.filter(F.col("termination_date").isNotNull())
                .groupBy("department", month_start_date("termination_date").alias("month"))
                .agg(F.count_distinct("employee_id").alias("leavers")))
     hours = (absenteeism(employees, attendance, by_month=True)
              .select("department", "month", F.col("total_hours_absent").alias("hours_absent"),
                      F.col("total_hours_worked").alias("hours_worked")))
-    out = (heads.join(leavers, ["department", "month"], "left").join(hours, ["department", "month"], "left")
-           .fillna(0, subset=["leavers", "hours_absent", "hours_worked"]))
+    # Each part has one row per department and month at most, so that adding them up joins them.
+    parts = headcounts(span_changes(employed, group), months, group)
+    for part in (headcounts(span_changes(overlap, group), months, group).withColumnRenamed("headcount", "trained"), leavers, hours):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    figures = ["headcount", "trained", "leavers", "hours_absent", "hours_worked"]
+    out = (parts.groupBy("department", "month").agg(*[F.sum(name).alias(name) for name in figures])
+           .filter(F.col("headcount").isNotNull()).fillna(0, subset=figures))
     return out.select("department", "month", "headcount", "leavers", (F.col("leavers") / F.col("headcount")).alias("turnover_rate"),
                       "hours_absent", "hours_worked", _rate("hours_absent", "hours_worked").alias("absenteeism_rate"),
                       "trained", (F.col("trained") / F.col("headcount")).alias("training_coverage")).orderBy("month", "department")

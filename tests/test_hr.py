@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,31 @@ def test_headcount_counts_people_with_several_employments_once(spark):
     assert got == expected
     assert hr.headcount_changes(hr.prepare_employees(employees), []).count() <= 2 * len(staff)
     assert hr.headcount_monthly(employees, attendance.limit(0)).count() == 0
+
+
+def test_scorecard_counts_people_with_several_employments_and_trainings_once(spark):
+    # Made-up staff and trainings; ids, departments and dates may be missing
+    rng = random.Random(8)
+    day = lambda: dt.date(2022, 1, 1) + dt.timedelta(days=rng.randrange(900))
+    staff = [(rng.choice([None, *range(25)]), "N", rng.choice(["X", "Y", None]), None, rng.choice([None, day(), day()]),
+              rng.choice([None, str(day()), str(day())])) for _ in range(80)]
+    courses = [(i, rng.choice([None, *range(25)]), "C", rng.choice([None, day(), day()]), 4.0) for i in range(40)]
+    employees = spark.createDataFrame(staff, "employee_id bigint, full_name string, department string, salary decimal(18,2), "
+                                             "hire_date date, termination_date string")
+    trainings = spark.createDataFrame(courses, "training_id bigint, employee_id bigint, course_code string, completed_on date, hours double")
+    months = [dt.date(2022, 3, 1), dt.date(2023, 2, 1), dt.date(2024, 5, 1)]
+    attendance = spark.createDataFrame([(1, m, 8.0, 0.0, None) for m in months], "employee_id bigint, work_date date, "
+                                       "hours_worked double, hours_absent double, absence_reason string")
+    expected = {}
+    for m in months:
+        recent = {person for _, person, _, done, _ in courses
+                  if done and 0 <= (m.year - done.year) * 12 + m.month - done.month < 12}
+        for department in ("X", "Y"):
+            people = {p for p, _, d, _, hired, left in staff
+                      if d == department and hired and hired.replace(day=1) <= m and (left is None or left >= str(m))}
+            if people:
+                expected[m, department] = len(people), len(people & recent - {None})
+    report = hr.department_scorecard(employees, attendance, trainings)
+    assert {(r["month"], r["department"]): (r["headcount"], r["trained"]) for r in report.collect()} == expected
+    joins = re.findall(r"Join \w+, [^\n]*", report._jdf.queryExecution().optimizedPlan().toString())
+    assert joins and not [j for j in joins if "employee_id" in j and "month" in j]  # nobody has a row per month
