@@ -127,6 +127,17 @@ def test_search_is_exact(spark, monkeypatch, first_wave):
     assert top_documents(table(spark, []), table(spark, [], "query long, text string")).count() == 0
 
 
+def test_copies_are_found_without_adding_up_common_words():
+    # 1000 documents of 20 common terms and 5 of their own; the last three are copies of document 0
+    own = [0, *range(1, 997), 0, 0, 0]
+    terms = np.concatenate([[*range(20), *range(20 + 5 * i, 25 + 5 * i)] for i in own]).astype(np.int32)
+    shard = search.Shard(np.repeat(np.arange(1000, dtype=np.int32), 25), terms, np.where(terms < 20, 0.1, 5.0), 1000, 20 + 5 * 997)
+    shard.table[:] = np.nan  # any sum that reads the common terms' scores is lost
+    (docs, scores), = shard.best([np.arange(25)], 3, np.array([20.0]))
+    assert docs.tolist() == [0, 997, 998, 999]  # all that tie with the third
+    assert np.allclose(scores, 27)
+
+
 def test_search_uses_all_words_of_a_text(spark):
     # made-up part numbers, each in one document only, must not hide the words that documents share
     docs = [(i, " ".join(f"no{i}-{n}" for n in range(40)) + f" valve{i % 4} pump") for i in range(40)]
